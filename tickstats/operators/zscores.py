@@ -23,6 +23,15 @@ def second_prices(ticks: DataFrame) -> DataFrame:
     )
 
 
+def second_price_keys(ticks: DataFrame) -> DataFrame:
+    """Mean price over [T, T + 1 s) for every whole second T with a tick, keyed by
+    (symbol, end_us) for joins with records whose boundary can be any second."""
+    us = micros("event_time")
+    return ticks.groupBy("symbol", (us - F.pmod(us, F.lit(MICROS))).alias("end_us")).agg(
+        F.avg("price").alias("price")
+    )
+
+
 def boundary_prices(ticks: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
     """Mean price over [T, T + 1 s) for the seconds T that can end a window.
 
@@ -99,3 +108,35 @@ def label_order(windows=DEFAULT_WINDOWS):
         *[x for i, lbl, _ in ordered_windows(windows) for x in (F.lit(lbl), F.lit(i))]
     )
     return lambda label: mapping[label]
+
+
+def zscores_from_feed(ticks: DataFrame, feed_entries: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """Score boundary prices against landed statistics entries (symbol, timestamp, window,
+    avg_price, std_price), ordered by window length: symbol, timestamp, z_scores."""
+    order = label_order(windows)
+    entries = feed_entries.select(
+        "symbol",
+        micros("timestamp").alias("end_us"),
+        order(F.col("window")).alias("ord"),
+        "window",
+        "avg_price",
+        "std_price",
+    )
+    prices = second_price_keys(ticks)
+    scored = entries.join(prices, ["symbol", "end_us"]).select(
+        "symbol",
+        "end_us",
+        F.struct(
+            "ord",
+            "window",
+            zscore(F.col("price"), F.col("avg_price"), F.col("std_price")).alias("zscore_price"),
+        ).alias("e"),
+    )
+    nested = scored.groupBy("symbol", "end_us").agg(F.sort_array(F.collect_list("e")).alias("es"))
+    return nested.select(
+        "symbol",
+        F.timestamp_micros("end_us").alias("timestamp"),
+        F.transform(
+            "es", lambda e: F.struct(e["window"].alias("window"), e["zscore_price"].alias("zscore_price"))
+        ).alias("z_scores"),
+    )
