@@ -20,12 +20,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, replayed topics and keyed stores live below it, so they survive
     the loss of any executor or of the machine that started the job."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc_root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc_root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...)"
         )
+    if not sc_root:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,0 +1,86 @@
+"""Streaming multi-resolution statistics and per-second prices.
+
+Lateness is judged per window, as Spark's watermark does for windowed state: with
+watermark M (largest event time of earlier micro-batches minus the allowance), a tick is
+left out of a window whose end is at or before M and still counts in longer windows that
+are open. Each resolution is one branch: the tick's window of that length, deduplicated on
+(tick_id, window) so redelivered copies count once while the window is open. All branches
+meet in a single aggregation keyed by (symbol, window end), whose rows are late exactly
+when their own window has closed; a record is emitted once, after its boundary closes."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickstats.functions.columns import base_seconds
+from tickstats.operators.windows import ordered_windows
+from tickstats.schemas import DEFAULT_WINDOWS
+
+
+def usable_ticks(stream: DataFrame, lateness: str) -> DataFrame:
+    return stream.filter(
+        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("event_time").isNotNull()
+    ).withWatermark("event_time", lateness)
+
+
+def moving_stats_stream(ticks: DataFrame, windows=DEFAULT_WINDOWS, lateness: str = "10 seconds") -> DataFrame:
+    """symbol, timestamp, stats records from a tick stream, emitted once per record.
+
+    Plan: one stateless branch per resolution tags each tick with the last instant of its
+    window (``window_time``, which carries the event-time watermark); the branches are
+    unioned, deduplicated once on (tick_id, resolution, window) and aggregated once on
+    (symbol, window end). Two stateful operators in all, whatever the number of
+    resolutions; both drop a row exactly when its own window has closed."""
+    base = base_seconds(windows)
+    usable = usable_ticks(ticks, lateness)
+    specs = ordered_windows(windows)
+    branches = [
+        usable.select(
+            "tick_id",
+            "symbol",
+            "price",
+            F.lit(i).alias("ord"),
+            F.window_time(F.window("event_time", f"{sec} seconds")).alias("last_instant"),
+        )
+        for i, _, sec in specs
+    ]
+    tagged = reduce(DataFrame.unionByName, branches)
+    first = tagged.dropDuplicates(["tick_id", "ord", "last_instant"])
+    aggs = []
+    for i, _, _ in specs:
+        p = F.when(F.col("ord") == i, F.col("price"))
+        aggs += [F.count(p).alias(f"n{i}"), F.avg(p).alias(f"a{i}"), F.stddev_samp(p).alias(f"s{i}")]
+    agg = first.groupBy("symbol", F.window("last_instant", f"{base} seconds").alias("boundary")).agg(*aggs)
+    entries = F.array(
+        *[
+            F.when(
+                F.col(f"n{i}") > 0,
+                F.struct(
+                    F.lit(lbl).alias("window"), F.col(f"a{i}").alias("avg_price"), F.col(f"s{i}").alias("std_price")
+                ),
+            )
+            for i, lbl, _ in specs
+        ]
+    )
+    return agg.select(
+        "symbol",
+        F.col("boundary.end").alias("timestamp"),
+        F.filter(entries, lambda e: e.isNotNull()).alias("stats"),
+    )
+
+
+def second_prices_stream(ticks: DataFrame, lateness: str = "10 seconds") -> DataFrame:
+    """Mean price per symbol and whole second, with the lateness judged on the truncated
+    time: first arrivals only, late when their second is at or before the largest second
+    of earlier micro-batches minus the allowance."""
+    usable = ticks.filter(
+        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("event_time").isNotNull()
+    ).withColumn("second", F.date_trunc("second", "event_time"))
+    usable = usable.withWatermark("second", lateness)
+    first = usable.dropDuplicates(["tick_id", "second"])
+    return first.groupBy("symbol", F.window("second", "1 second").alias("s")).agg(
+        F.avg("price").alias("price")
+    ).select("symbol", F.col("s.start").alias("second"), "price")
