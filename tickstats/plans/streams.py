@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tickstats.schemas import MESSAGES, QUOTE_FETCHES, TICKS
 from tickstats.session import use_utc
 from tickstats.streaming import feeds as sfd
-from tickstats.streaming import lookahead as sla
+from tickstats.streaming import keyed
 from tickstats.streaming import stats as sst
 from tickstats.streaming.runner import read_topic_stream, run_available, run_available_batches
 
@@ -18,7 +18,7 @@ def run_moving_stats_stream(spark: SparkSession, topic: str, sink: str, checkpoi
     """Moving statistics from the tick topic, appended once per record after it closes."""
     use_utc(spark)
     stream = read_topic_stream(spark, topic, TICKS)
-    run_available(sst.moving_stats_stream(stream, lateness=lateness), sink, checkpoint, name="moving_stats", state_partitions=state_partitions)
+    run_available(keyed.moving_stats_stream(stream, lateness=lateness), sink, checkpoint, name="moving_stats", state_partitions=state_partitions)
 
 
 def run_second_prices_stream(spark: SparkSession, topic: str, sink: str, checkpoint: str, lateness: str = "10 seconds", state_partitions: int | None = None) -> None:
@@ -32,14 +32,14 @@ def run_time_to_move_stream(spark: SparkSession, topic: str, sink: str, checkpoi
     """Time to move from the tick topic, each kept tick emitted once after its horizon."""
     use_utc(spark)
     stream = read_topic_stream(spark, topic, TICKS)
-    run_available(sla.time_to_move_stream(stream, horizon_seconds, lateness), sink, checkpoint, name="time_to_move", state_partitions=state_partitions)
+    run_available(keyed.time_to_move_stream(stream, horizon_seconds, lateness), sink, checkpoint, name="time_to_move", state_partitions=state_partitions)
 
 
 def run_publish_moves_stream(spark: SparkSession, topic: str, results: str, topics_out: str, checkpoint: str, horizon_seconds: int = 20, lateness: str = "10 seconds", state_partitions: int | None = None) -> None:
     """One streaming pass feeding the time-to-move results table and both move topics."""
     use_utc(spark)
     stream = read_topic_stream(spark, topic, TICKS)
-    moves = sla.time_to_move_stream(stream, horizon_seconds, lateness)
+    moves = keyed.time_to_move_stream(stream, horizon_seconds, lateness)
     run_available_batches(moves, sfd.publish_move_batches(results, topics_out), checkpoint, name="publish_moves", state_partitions=state_partitions)
 
 

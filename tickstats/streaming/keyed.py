@@ -1,0 +1,258 @@
+"""Per-symbol stateful stream operators (``applyInPandasWithState``) that judge lateness
+against the current micro-batch's watermark: the largest event time of all earlier
+micro-batches minus the allowance. A row is late when its event time (or its window's
+end) is at or before that watermark. First arrivals win: rows of one micro-batch are taken
+in (arrival_time, topic_partition, topic_offset) order, and tick ids still held in state
+are not counted again.
+
+State per symbol holds only what can still change: look-ahead ticks whose horizon has not
+closed, or partial aggregates of windows that are still open, plus the ids of ticks that
+may still count. It is evicted as the watermark passes, and an event-time timeout flushes
+a symbol that stops ticking."""
+
+from __future__ import annotations
+
+from functools import reduce
+from math import gcd
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tickstats.functions.columns import MICROS, micros
+from tickstats.functions.shipping import ship_with_tasks
+from tickstats.operators.lookahead import MOVES_SCHEMA, _segment_delays, _window
+from tickstats.operators.windows import ordered_windows
+from tickstats.schemas import DEFAULT_WINDOWS
+
+ARRIVAL = ["arrival_us", "topic_partition", "topic_offset"]
+INPUT_COLUMNS = ["tick_id", "symbol", "price", "event_time", "arrival_time", "topic_partition", "topic_offset"]
+
+
+def _prepared(stream: DataFrame, lateness: str, span_seconds: int | None = None) -> DataFrame:
+    """Usable ticks with integer times. Event-time timeouts need a watermarked column in the
+    operator's input, and Spark drops input rows at or before the previous micro-batch's
+    watermark on that column; the column is chosen so that this only drops rows the
+    operator would drop anyway: the event time itself for the look-ahead, and for windowed
+    statistics the enclosing window whose length is a multiple of every window length."""
+    usable = stream.filter(
+        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("event_time").isNotNull()
+    ).select(*INPUT_COLUMNS).withWatermark("event_time", lateness)
+    clock = F.col("event_time") if span_seconds is None else F.window("event_time", f"{span_seconds} seconds").alias("span")
+    return usable.select(
+        "tick_id",
+        "symbol",
+        "price",
+        clock,
+        micros("event_time").alias("us"),
+        micros("arrival_time").alias("arrival_us"),
+        "topic_partition",
+        "topic_offset",
+    )
+
+
+def _first_arrivals(pdfs):
+    """(tick_id, us, price) of the first arrival of every tick id in this micro-batch."""
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    cols = {c: np.concatenate([f[c].to_numpy() for f in frames]) for c in ("tick_id", "us", "price", *ARRIVAL)}
+    order = np.lexsort((cols["topic_offset"], cols["topic_partition"], cols["arrival_us"]))
+    ids = cols["tick_id"][order]
+    _, first = np.unique(ids, return_index=True)
+    first = np.sort(first)
+    take = order[first]
+    return (
+        cols["tick_id"][take].astype(np.int64),
+        cols["us"][take].astype(np.int64),
+        cols["price"][take].astype(np.float64),
+    )
+
+
+def _timeout_ms(next_us: int, watermark_ms: int) -> int:
+    return max(int(next_us // 1000) + 1, watermark_ms + 1)
+
+
+# ---------------------------------------------------------------------------------------
+# Time to move
+# ---------------------------------------------------------------------------------------
+
+MOVE_STATE = "ids array<bigint>, us array<bigint>, prices array<double>"
+
+
+def _move_fn(horizon_us: int):
+    def fn(key, pdfs, state):
+        symbol = key[0]
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
+        if state.exists:
+            ids, us, prices = (np.asarray(x) for x in state.get)
+            ids, us, prices = ids.astype(np.int64), us.astype(np.int64), prices.astype(np.float64)
+        else:
+            ids, us, prices = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        n_ids, n_us, n_pr = _first_arrivals(pdfs)
+        if len(n_ids):
+            keep = (n_us > wm_us) & ~np.isin(n_ids, ids)
+            ids = np.concatenate([ids, n_ids[keep]])
+            us = np.concatenate([us, n_us[keep]])
+            prices = np.concatenate([prices, n_pr[keep]])
+        order = np.lexsort((ids, us))
+        ids, us, prices = ids[order], us[order], prices[order]
+        done = us + horizon_us <= wm_us
+        if done.any():
+            starts = np.zeros(len(ids), dtype=bool)
+            starts[0] = True
+            up = _segment_delays(starts, us, prices, 1.0)
+            down = _segment_delays(starts, us, prices, -1.0)
+            yield pd.DataFrame(
+                {
+                    "tick_id": ids[done],
+                    "symbol": symbol,
+                    "us": us[done],
+                    "price": prices[done],
+                    "up_us": up[done],
+                    "down_us": down[done],
+                }
+            )
+        ids, us, prices = ids[~done], us[~done], prices[~done]
+        if len(ids):
+            state.update((ids.tolist(), us.tolist(), prices.tolist()))
+            state.setTimeoutTimestamp(_timeout_ms(int(us.min()) + horizon_us, wm_ms))
+        elif state.exists:
+            state.remove()
+
+    return fn
+
+
+def time_to_move_stream(ticks: DataFrame, horizon_seconds: int = 20, lateness: str = "10 seconds") -> DataFrame:
+    """tick_id, symbol, timestamp, price, higher_window, higher_found, lower_window,
+    lower_found for every kept tick, emitted once its horizon has closed."""
+    h_us = int(horizon_seconds) * MICROS
+    d = _prepared(ticks, lateness).groupBy("symbol").applyInPandasWithState(
+        _move_fn(h_us), MOVES_SCHEMA, MOVE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    up, up_found = _window(F.col("up_us"), h_us, float(horizon_seconds))
+    down, down_found = _window(F.col("down_us"), h_us, float(horizon_seconds))
+    return d.select(
+        "tick_id",
+        "symbol",
+        F.timestamp_micros("us").alias("timestamp"),
+        "price",
+        up.alias("higher_window"),
+        up_found.alias("higher_found"),
+        down.alias("lower_window"),
+        down_found.alias("lower_found"),
+    )
+
+
+# ---------------------------------------------------------------------------------------
+# Moving statistics
+# ---------------------------------------------------------------------------------------
+
+STATS_STATE = (
+    "seen_ids array<bigint>, seen_until array<bigint>, "
+    "p_ord array<int>, p_end array<bigint>, p_n array<bigint>, p_mean array<double>, p_m2 array<double>"
+)
+STATS_OUT = "symbol string, end_us long, windows array<string>, avgs array<double>, stds array<double>"
+
+
+def _stats_fn(specs):
+    ords = np.array([i for i, _, _ in specs], dtype=np.int64)
+    labels = {i: lbl for i, lbl, _ in specs}
+    lens = np.array([sec * MICROS for _, _, sec in specs], dtype=np.int64)
+
+    def fn(key, pdfs, state):
+        symbol = key[0]
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
+        if state.exists:
+            seen_ids, seen_until, p_ord, p_end, p_n, p_mean, p_m2 = (np.asarray(x) for x in state.get)
+        else:
+            seen_ids, seen_until, p_ord, p_end, p_n, p_mean, p_m2 = (np.zeros(0) for _ in range(7))
+        seen_ids, seen_until = seen_ids.astype(np.int64), seen_until.astype(np.int64)
+        parts = {
+            (int(o), int(e)): (float(n), float(m), float(q))
+            for o, e, n, m, q in zip(p_ord, p_end, p_n, p_mean, p_m2)
+        }
+        n_ids, n_us, n_pr = _first_arrivals(pdfs)
+        if len(n_ids):
+            fresh = ~np.isin(n_ids, seen_ids)
+            n_ids, n_us, n_pr = n_ids[fresh], n_us[fresh], n_pr[fresh]
+            ends = n_us[:, None] - np.mod(n_us[:, None], lens[None, :]) + lens[None, :]
+            until = ends.max(axis=1)
+            live = until > wm_us
+            seen_ids = np.concatenate([seen_ids, n_ids[live]])
+            seen_until = np.concatenate([seen_until, until[live]])
+            o = np.broadcast_to(ords[None, :], ends.shape).ravel()
+            e = ends.ravel()
+            p = np.repeat(n_pr, len(ords))
+            open_ = e > wm_us
+            o, e, p = o[open_], e[open_], p[open_]
+            if len(p):
+                keys, inv = np.unique(np.stack([o, e], axis=1), axis=0, return_inverse=True)
+                inv = inv.ravel()
+                cnt = np.bincount(inv).astype(np.float64)
+                mean = np.bincount(inv, weights=p) / cnt
+                m2 = np.bincount(inv, weights=(p - mean[inv]) ** 2)
+                for (ko, ke), nb, mb, qb in zip(keys.tolist(), cnt.tolist(), mean.tolist(), m2.tolist()):
+                    if (ko, ke) in parts:
+                        na, ma, qa = parts[(ko, ke)]
+                        n = na + nb
+                        d = mb - ma
+                        parts[(ko, ke)] = (n, ma + d * nb / n, qa + qb + d * d * na * nb / n)
+                    else:
+                        parts[(ko, ke)] = (nb, mb, qb)
+        closed = sorted(k for k in parts if k[1] <= wm_us)
+        if closed:
+            records = {}
+            for ko, ke in sorted(closed, key=lambda k: (k[1], k[0])):
+                n, m, q = parts.pop((ko, ke))
+                std = float(np.sqrt(max(q, 0.0) / (n - 1))) if n > 1 else None
+                rec = records.setdefault(ke, ([], [], []))
+                rec[0].append(labels[ko])
+                rec[1].append(float(m))
+                rec[2].append(std)
+            yield pd.DataFrame(
+                [(symbol, int(e), w, a, sd) for e, (w, a, sd) in records.items()],
+                columns=["symbol", "end_us", "windows", "avgs", "stds"],
+            )
+        live = seen_until > wm_us
+        seen_ids, seen_until = seen_ids[live], seen_until[live]
+        if parts or len(seen_ids):
+            ks = list(parts)
+            state.update(
+                (
+                    seen_ids.tolist(),
+                    seen_until.tolist(),
+                    [k[0] for k in ks],
+                    [k[1] for k in ks],
+                    [int(parts[k][0]) for k in ks],
+                    [float(parts[k][1]) for k in ks],
+                    [float(parts[k][2]) for k in ks],
+                )
+            )
+            nxt = min(k[1] for k in ks) if ks else int(seen_until.min())
+            state.setTimeoutTimestamp(_timeout_ms(nxt, wm_ms))
+        elif state.exists:
+            state.remove()
+
+    return fn
+
+
+def moving_stats_stream(ticks: DataFrame, windows=DEFAULT_WINDOWS, lateness: str = "10 seconds") -> DataFrame:
+    """symbol, timestamp, stats records, each emitted once after its boundary closes."""
+    specs = ordered_windows(windows)
+    span = reduce(lambda a, b: a * b // gcd(a, b), [sec for _, _, sec in specs])
+    out = _prepared(ticks, lateness, span).groupBy("symbol").applyInPandasWithState(
+        _stats_fn(specs), STATS_OUT, STATS_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    stats = F.transform(
+        F.arrays_zip("windows", "avgs", "stds"),
+        lambda e: F.struct(e["windows"].alias("window"), e["avgs"].alias("avg_price"), e["stds"].alias("std_price")),
+    )
+    return out.select("symbol", F.timestamp_micros("end_us").alias("timestamp"), stats.alias("stats"))
+
+
+ship_with_tasks(__name__)
