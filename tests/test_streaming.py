@@ -87,3 +87,17 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     b = spark.read.parquet(f"{once}/out")
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
+
+
+def test_second_prices_stream_judges_the_truncated_second(spark):
+    # Minute 0 reaches second 45; minute 1 brings a tick for second 35 (late: 35 <= 45 - 10)
+    # and one for second 36.5 (kept), plus a redelivered copy of tick 2.
+    rows = [(1, "A", 5.2, 10, 0), (2, "A", 45.9, 20, 0), (3, "A", 35.0, 30, 1), (4, "A", 36.5, 40, 1), (2, "A", 45.9, 20, 1), (5, "A", 45.1, 50, 1)]
+    run = run_dir(spark)
+    topics.replay_segments(spark, feed(spark, rows), f"{run}/topic", "arrival_time", 60, ORDER)
+    streams.run_second_prices_stream(spark, f"{run}/topic", f"{run}/out", f"{run}/cp", state_partitions=1)
+    got = {
+        (r["second"] - T0.replace(tzinfo=None)).total_seconds(): r["price"]
+        for r in spark.read.parquet(f"{run}/out").filter(F.col("symbol") == "A").collect()
+    }
+    assert got == {5.0: 10.0, 36.0: 40.0, 45.0: 35.0}

@@ -10,7 +10,6 @@ from tickstats.schemas import MESSAGES, QUOTE_FETCHES, TICKS
 from tickstats.session import use_utc
 from tickstats.streaming import feeds as sfd
 from tickstats.streaming import keyed
-from tickstats.streaming import stats as sst
 from tickstats.streaming.runner import read_topic_stream, run_available, run_available_batches
 
 
@@ -25,7 +24,7 @@ def run_second_prices_stream(spark: SparkSession, topic: str, sink: str, checkpo
     """Per-second mean prices from the tick topic."""
     use_utc(spark)
     stream = read_topic_stream(spark, topic, TICKS)
-    run_available(sst.second_prices_stream(stream, lateness), sink, checkpoint, name="second_prices", state_partitions=state_partitions)
+    run_available(keyed.second_prices_stream(stream, lateness), sink, checkpoint, name="second_prices", state_partitions=state_partitions)
 
 
 def run_time_to_move_stream(spark: SparkSession, topic: str, sink: str, checkpoint: str, horizon_seconds: int = 20, lateness: str = "10 seconds", state_partitions: int | None = None) -> None:

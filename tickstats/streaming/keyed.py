@@ -256,3 +256,77 @@ def moving_stats_stream(ticks: DataFrame, windows=DEFAULT_WINDOWS, lateness: str
 
 
 ship_with_tasks(__name__)
+
+
+# ---------------------------------------------------------------------------------------
+# Per-second prices
+# ---------------------------------------------------------------------------------------
+
+SECONDS_STATE = "seen_ids array<bigint>, seen_sec array<bigint>, p_sec array<bigint>, p_n array<bigint>, p_sum array<double>"
+SECONDS_OUT = "symbol string, sec_us long, price double"
+
+
+def _seconds_fn():
+    def fn(key, pdfs, state):
+        symbol = key[0]
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
+        if state.exists:
+            seen_ids, seen_sec, p_sec, p_n, p_sum = (np.asarray(x) for x in state.get)
+        else:
+            seen_ids, seen_sec, p_sec, p_n, p_sum = (np.zeros(0) for _ in range(5))
+        seen_ids, seen_sec = seen_ids.astype(np.int64), seen_sec.astype(np.int64)
+        parts = {int(s): (int(n), float(t)) for s, n, t in zip(p_sec, p_n, p_sum)}
+        n_ids, n_us, n_pr = _first_arrivals(pdfs)
+        if len(n_ids):
+            sec = n_us - np.mod(n_us, MICROS)
+            keep = (sec > wm_us) & ~np.isin(n_ids, seen_ids)
+            n_ids, sec, n_pr = n_ids[keep], sec[keep], n_pr[keep]
+            seen_ids = np.concatenate([seen_ids, n_ids])
+            seen_sec = np.concatenate([seen_sec, sec])
+            for s, p in zip(sec.tolist(), n_pr.tolist()):
+                n, t = parts.get(s, (0, 0.0))
+                parts[s] = (n + 1, t + p)
+        closed = sorted(s for s in parts if s <= wm_us)
+        if closed:
+            yield pd.DataFrame(
+                [(symbol, s, parts[s][1] / parts[s][0]) for s in closed], columns=["symbol", "sec_us", "price"]
+            )
+            for s in closed:
+                del parts[s]
+        live = seen_sec > wm_us
+        seen_ids, seen_sec = seen_ids[live], seen_sec[live]
+        if parts:
+            ks = sorted(parts)
+            state.update((seen_ids.tolist(), seen_sec.tolist(), ks, [parts[k][0] for k in ks], [parts[k][1] for k in ks]))
+            state.setTimeoutTimestamp(_timeout_ms(ks[0], wm_ms))
+        elif state.exists:
+            state.remove()
+
+    return fn
+
+
+def second_prices_stream(ticks: DataFrame, lateness: str = "10 seconds") -> DataFrame:
+    """symbol, second, price: the mean of the kept ticks of every second. A tick is late,
+    and dropped, when its second is at or before the largest second of earlier
+    micro-batches minus the allowance; a second is emitted once the watermark passes it."""
+    usable = ticks.filter(
+        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("event_time").isNotNull()
+    ).select(*INPUT_COLUMNS).withColumn("second", F.date_trunc("second", "event_time"))
+    usable = usable.withWatermark("second", lateness).select(
+        "tick_id",
+        "symbol",
+        "price",
+        "second",
+        micros("event_time").alias("us"),
+        micros("arrival_time").alias("arrival_us"),
+        "topic_partition",
+        "topic_offset",
+    )
+    out = usable.groupBy("symbol").applyInPandasWithState(
+        _seconds_fn(), SECONDS_OUT, SECONDS_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return out.select("symbol", F.timestamp_micros("sec_us").alias("second"), "price")
+
+
+ship_with_tasks(__name__)
