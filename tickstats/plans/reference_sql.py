@@ -4,6 +4,7 @@ the results; it is a specification, not an execution path."""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
@@ -14,8 +15,11 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The statement for ``name`` with the shared clean-tick view inlined."""
-    text = (HERE / f"{name}.sql").read_text()
-    clean = (HERE / "clean_ticks.sql").read_text()
-    clean = "\n".join(line for line in clean.splitlines() if not line.startswith("--"))
-    return text.replace("{clean_ticks}", clean)
+    """The statement for ``name`` with the statements it names as ``{other}`` inlined."""
+    text = "\n".join(line for line in (HERE / f"{name}.sql").read_text().splitlines() if not line.startswith("--"))
+
+    def inline(match: re.Match) -> str:
+        other = match.group(1)
+        return load(other) if (HERE / f"{other}.sql").exists() else match.group(0)
+
+    return re.sub(r"\{([a-z_]+)\}", inline, text)
