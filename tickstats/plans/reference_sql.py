@@ -8,10 +8,12 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
+# Statements that are building blocks of others, not results of a job.
+HELPERS = ("clean_ticks", "usable_zscore_messages")
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "clean_ticks")
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in HELPERS)
 
 
 def load(name: str) -> str:
