@@ -56,3 +56,11 @@ def test_move_messages(spark, small):
         v = json.loads(r["value"])
         field = "higher_window" if r["topic"] == wire.HIGHER_TOPIC else "lower_window"
         assert set(v) == {"timestamp", field}
+
+
+def test_tick_round_trip(spark, small):
+    ticks = statistics.clean_ticks(spark, small)
+    back = wire.decode_ticks(wire.encode_ticks(ticks))
+    a = ticks.select("tick_id", "symbol", "price", "event_time")
+    b = back.select("tick_id", "symbol", "price", "event_time")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
