@@ -75,6 +75,13 @@ def is_json_object(v: Column) -> Column:
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 
 
+def is_json_object_text(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is a JSON object: it parsed, and valid JSON whose first non-blank
+    character is '{' is an object. Cheaper than typing the parsed value, which builds a
+    type description of the whole document."""
+    return parsed.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+
+
 def is_json_number(v: Column) -> Column:
     t = json_type(v)
     return F.coalesce(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstats.functions.columns import (
-    is_json_object,
+    is_json_object_text,
     is_json_string,
     json_type,
     parse_message_time,
@@ -32,7 +32,7 @@ def classify_messages(messages: DataFrame, array_field: str) -> DataFrame:
         "topic_partition",
         "topic_offset",
         "arrival_time",
-        F.col("value").isNull().alias("null_value"),
+        "value",
         F.try_parse_json("value").alias("v"),
     )
     v = F.col("v")
@@ -43,8 +43,8 @@ def classify_messages(messages: DataFrame, array_field: str) -> DataFrame:
     ts = parse_message_time(ts_text)
     is_array = F.coalesce(json_type(arr_v).startswith("ARRAY"), F.lit(False))
     reason = (
-        F.when(F.col("null_value"), "null_value")
-        .when(~is_json_object(v), "malformed")
+        F.when(F.col("value").isNull(), "null_value")
+        .when(~is_json_object_text(F.col("value"), v), "malformed")
         .when(~is_json_string(sym_v), "bad_symbol")
         .when(ts.isNull(), "bad_timestamp")
         .when(~is_array, "bad_array")
@@ -93,8 +93,9 @@ def explode_entries(usable: DataFrame) -> DataFrame:
         "timestamp",
         F.posexplode("entries").alias("pos", "e"),
     )
+    # A string "window" field can only be read from an object element.
     w = variant_field(F.col("e"), "window")
-    return e.filter(is_json_object(F.col("e")) & is_json_string(w)).withColumn(
+    return e.filter(is_json_string(w)).withColumn(
         "window", F.try_variant_get(F.col("e"), "$.window", "string")
     )
 
