@@ -6,9 +6,10 @@ in (arrival_time, topic_partition, topic_offset) order, and tick ids still held
 are not counted again.
 
 State per symbol holds only what can still change: look-ahead ticks whose horizon has not
-closed, or partial aggregates of windows that are still open, plus the ids of ticks that
-may still count. It is evicted as the watermark passes, and an event-time timeout flushes
-a symbol that stops ticking."""
+closed (their ids also serve to ignore copies), partial aggregates of windows that are
+still open, or per-second sums. It is evicted as the watermark passes, and an event-time
+timeout flushes a symbol that stops ticking. Copies of ticks counted in long windows are
+dropped by Spark's streaming deduplication, whose state is spread by tick id."""
 
 from __future__ import annotations
 
@@ -151,10 +152,7 @@ def time_to_move_stream(ticks: DataFrame, horizon_seconds: int = 20, lateness: s
 # Moving statistics
 # ---------------------------------------------------------------------------------------
 
-STATS_STATE = (
-    "seen_ids array<bigint>, seen_until array<bigint>, "
-    "p_ord array<int>, p_end array<bigint>, p_n array<bigint>, p_mean array<double>, p_m2 array<double>"
-)
+STATS_STATE = "p_ord array<int>, p_end array<bigint>, p_n array<bigint>, p_mean array<double>, p_m2 array<double>"
 STATS_OUT = "symbol string, end_us long, windows array<string>, avgs array<double>, stds array<double>"
 
 
@@ -168,23 +166,16 @@ def _stats_fn(specs):
         wm_ms = state.getCurrentWatermarkMs()
         wm_us = wm_ms * 1000
         if state.exists:
-            seen_ids, seen_until, p_ord, p_end, p_n, p_mean, p_m2 = (np.asarray(x) for x in state.get)
+            p_ord, p_end, p_n, p_mean, p_m2 = (np.asarray(x) for x in state.get)
         else:
-            seen_ids, seen_until, p_ord, p_end, p_n, p_mean, p_m2 = (np.zeros(0) for _ in range(7))
-        seen_ids, seen_until = seen_ids.astype(np.int64), seen_until.astype(np.int64)
+            p_ord, p_end, p_n, p_mean, p_m2 = (np.zeros(0) for _ in range(5))
         parts = {
             (int(o), int(e)): (float(n), float(m), float(q))
             for o, e, n, m, q in zip(p_ord, p_end, p_n, p_mean, p_m2)
         }
-        n_ids, n_us, n_pr = _first_arrivals(pdfs)
-        if len(n_ids):
-            fresh = ~np.isin(n_ids, seen_ids)
-            n_ids, n_us, n_pr = n_ids[fresh], n_us[fresh], n_pr[fresh]
+        _, n_us, n_pr = _first_arrivals(pdfs)
+        if len(n_us):
             ends = n_us[:, None] - np.mod(n_us[:, None], lens[None, :]) + lens[None, :]
-            until = ends.max(axis=1)
-            live = until > wm_us
-            seen_ids = np.concatenate([seen_ids, n_ids[live]])
-            seen_until = np.concatenate([seen_until, until[live]])
             o = np.broadcast_to(ords[None, :], ends.shape).ravel()
             e = ends.ravel()
             p = np.repeat(n_pr, len(ords))
@@ -204,10 +195,10 @@ def _stats_fn(specs):
                         parts[(ko, ke)] = (n, ma + d * nb / n, qa + qb + d * d * na * nb / n)
                     else:
                         parts[(ko, ke)] = (nb, mb, qb)
-        closed = sorted(k for k in parts if k[1] <= wm_us)
+        closed = sorted((k for k in parts if k[1] <= wm_us), key=lambda k: (k[1], k[0]))
         if closed:
             records = {}
-            for ko, ke in sorted(closed, key=lambda k: (k[1], k[0])):
+            for ko, ke in closed:
                 n, m, q = parts.pop((ko, ke))
                 std = float(np.sqrt(max(q, 0.0) / (n - 1))) if n > 1 else None
                 rec = records.setdefault(ke, ([], [], []))
@@ -218,14 +209,10 @@ def _stats_fn(specs):
                 [(symbol, int(e), w, a, sd) for e, (w, a, sd) in records.items()],
                 columns=["symbol", "end_us", "windows", "avgs", "stds"],
             )
-        live = seen_until > wm_us
-        seen_ids, seen_until = seen_ids[live], seen_until[live]
-        if parts or len(seen_ids):
+        if parts:
             ks = list(parts)
             state.update(
                 (
-                    seen_ids.tolist(),
-                    seen_until.tolist(),
                     [k[0] for k in ks],
                     [k[1] for k in ks],
                     [int(parts[k][0]) for k in ks],
@@ -233,8 +220,7 @@ def _stats_fn(specs):
                     [float(parts[k][2]) for k in ks],
                 )
             )
-            nxt = min(k[1] for k in ks) if ks else int(seen_until.min())
-            state.setTimeoutTimestamp(_timeout_ms(nxt, wm_ms))
+            state.setTimeoutTimestamp(_timeout_ms(min(k[1] for k in ks), wm_ms))
         elif state.exists:
             state.remove()
 
@@ -242,10 +228,16 @@ def _stats_fn(specs):
 
 
 def moving_stats_stream(ticks: DataFrame, windows=DEFAULT_WINDOWS, lateness: str = "10 seconds") -> DataFrame:
-    """symbol, timestamp, stats records, each emitted once after its boundary closes."""
+    """symbol, timestamp, stats records, each emitted once after its boundary closes.
+
+    Redelivered copies are dropped first by Spark's streaming deduplication on (tick_id,
+    enclosing window), whose state is spread by tick id and evicted when the enclosing
+    window (a multiple of every length) closes; the per-symbol state then holds only the
+    partial aggregates (count, mean, squared deviations) of the windows still open."""
     specs = ordered_windows(windows)
     span = reduce(lambda a, b: a * b // gcd(a, b), [sec for _, _, sec in specs])
-    out = _prepared(ticks, lateness, span).groupBy("symbol").applyInPandasWithState(
+    firsts = _prepared(ticks, lateness, span).dropDuplicates(["tick_id", "span"])
+    out = firsts.groupBy("symbol").applyInPandasWithState(
         _stats_fn(specs), STATS_OUT, STATS_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     stats = F.transform(
@@ -255,9 +247,6 @@ def moving_stats_stream(ticks: DataFrame, windows=DEFAULT_WINDOWS, lateness: str
     return out.select("symbol", F.timestamp_micros("end_us").alias("timestamp"), stats.alias("stats"))
 
 
-ship_with_tasks(__name__)
-
-
 # ---------------------------------------------------------------------------------------
 # Per-second prices
 # ---------------------------------------------------------------------------------------
