@@ -9,7 +9,7 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 # Statements that are building blocks of others, not results of a job.
-HELPERS = ("clean_ticks", "usable_zscore_messages")
+HELPERS = ("clean_ticks", "usable_zscore_messages", "usable_stats_messages", "classified_quotes")
 
 
 def names() -> list[str]:
