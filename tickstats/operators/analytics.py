@@ -199,3 +199,21 @@ def watermark_drop_rates(ticks_with_arrival: DataFrame, latenesses=(0, 10, 30, 6
     return agg.select("window", "ticks", F.inline(per_l)).select(
         "lateness_s", "window", F.col("late_ticks").cast("bigint"), "ticks"
     )
+
+
+def tick_rate_profile(ticks: DataFrame, bucket_seconds: int = 20) -> DataFrame:
+    """Per symbol and UTC hour: ticks, active_buckets (buckets of ``bucket_seconds`` with a
+    tick) and max_bucket_ticks (ticks in the busiest one). The busiest bucket is what a
+    look-ahead group holds, so this table tells where a shorter bucket length is needed."""
+    bucket_us = int(bucket_seconds) * MICROS
+    us = micros("event_time")
+    per_bucket = ticks.groupBy(
+        "symbol",
+        F.date_trunc("hour", "event_time").alias("hour"),
+        F.floor(us / F.lit(bucket_us)).alias("bucket"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_bucket.groupBy("symbol", "hour").agg(
+        F.sum("n").alias("ticks"),
+        F.count(F.lit(1)).alias("active_buckets"),
+        F.max("n").alias("max_bucket_ticks"),
+    )

@@ -83,3 +83,9 @@ def late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_drop_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks each window length would lose under several lateness allowances."""
     return an.watermark_drop_rates(_ticks_with_arrival(spark, tables_dir))
+
+
+def tick_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and hour, tick count and the busiest 20-second bucket, to size the
+    look-ahead buckets."""
+    return an.tick_rate_profile(clean_ticks(spark, tables_dir))
