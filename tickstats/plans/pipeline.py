@@ -22,8 +22,13 @@ from tickstats.sources.tables import read_quote_fetches
 
 
 def ingested_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid quotes as ticks. The statistics and the boundary prices both read them; a
+    round-robin exchange right after validation is identical in both branches, so Spark
+    reuses it and every body is parsed once (parsing costs more than moving the four
+    narrow tick columns)."""
     use_utc(spark)
-    return ing.as_ticks(ing.ingest_quotes(read_quote_fetches(spark, tables_dir)))
+    ticks = ing.as_ticks(ing.ingest_quotes(read_quote_fetches(spark, tables_dir)))
+    return ticks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def flatten_scores(records: DataFrame) -> DataFrame:
