@@ -27,3 +27,18 @@ def test_merge_law(spark, medium):
     stored.merge_latest(spark, rest, path)
     assert stored.read_store(spark, path).exceptAll(want).count() == 0
     assert stored.read_store(spark, path).count() == want.count()
+
+
+def test_writers(spark, small):
+    from tickstats.plans import feeds, statistics
+
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"writers-{uuid.uuid4().hex[:8]}")
+    skipped = feeds.load_zscores_to(spark, small, f"{root}/collections")
+    labels = {r[0] for r in spark.read.parquet(f"{root}/collections").select("window").distinct().collect()}
+    assert labels <= {"30s", "1m", "5m", "15m", "30m", "1h"} and skipped >= 0
+    feeds.upsert_zscores_to(spark, small, f"{root}/store")
+    feeds.upsert_zscores_to(spark, small, f"{root}/store")
+    assert stored.read_store(spark, f"{root}/store").count() == feeds.upsert_zscores(spark, small).count()
+    statistics.read_ticks_from_offsets_to(spark, small, f"{root}/replay")
+    last = spark.read.parquet(f"{root}/replay/last_offsets").collect()
+    assert last and all(r["last_offset"] >= 0 for r in last)

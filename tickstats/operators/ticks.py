@@ -97,3 +97,67 @@ def order_ticks(ticks: DataFrame, bucket_seconds: int = 60) -> DataFrame:
         "price",
         (F.col("offset") + F.col("pos")).cast("bigint").alias("seq"),
     )
+
+
+def distinct_messages(ticks: DataFrame) -> DataFrame:
+    """One row per (topic_partition, topic_offset): rows repeating a message count once."""
+    return ticks.select(*TICK_COLUMNS).dropDuplicates(["topic_partition", "topic_offset"])
+
+
+def median_offsets(messages: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Exact median topic_offset per partition, rounded down: topic_partition, start.
+
+    Offsets are unique within a partition, so a block of ``block`` consecutive offsets
+    holds at most that many messages. Counting per block, a running count over the small
+    block table finds the block of each median rank, and only those blocks are ranked: no
+    partition's offsets are ever gathered in one task."""
+    b = messages.select(
+        "topic_partition", "topic_offset", F.floor(F.col("topic_offset") / F.lit(block)).alias("block")
+    )
+    counts = b.groupBy("topic_partition", "block").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("topic_partition").orderBy("block")
+    counts = counts.select(
+        "topic_partition",
+        "block",
+        "n",
+        (F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"),
+        F.sum("n").over(Window.partitionBy("topic_partition")).alias("total"),
+    )
+    ranks = counts.select(
+        "topic_partition",
+        "block",
+        "before",
+        F.explode(
+            F.array_distinct(
+                F.array(((F.col("total") + 1) / 2).cast("bigint"), (F.col("total") / 2).cast("bigint") + 1)
+            )
+        ).alias("rank"),
+    ).filter((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("n")))
+    wanted = ranks.select("topic_partition", "block").distinct()
+    in_blocks = b.join(F.broadcast(wanted), ["topic_partition", "block"], "left_semi")
+    positioned = in_blocks.withColumn(
+        "pos", F.row_number().over(Window.partitionBy("topic_partition", "block").orderBy("topic_offset"))
+    )
+    picked = positioned.join(
+        ranks.select("topic_partition", "block", (F.col("rank") - F.col("before")).alias("pos")),
+        ["topic_partition", "block", "pos"],
+    )
+    return picked.groupBy("topic_partition").agg(
+        F.floor((F.min("topic_offset") + F.max("topic_offset")) / 2).cast("bigint").alias("start")
+    )
+
+
+def read_from_offsets(ticks: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """Messages at or after their partition's start offset, all columns unchanged, exact
+    repeats kept once, no validation. ``starts`` holds (topic_partition, start); partitions
+    it does not list start at their smallest offset. Default: each partition's median."""
+    messages = distinct_messages(ticks)
+    if starts is None:
+        starts = median_offsets(messages)
+    joined = messages.join(F.broadcast(starts.select("topic_partition", "start")), "topic_partition", "left")
+    return joined.filter(F.col("start").isNull() | (F.col("topic_offset") >= F.col("start"))).select(*TICK_COLUMNS)
+
+
+def last_offsets(read: DataFrame) -> DataFrame:
+    """The last offset read per partition, to start the next run after it."""
+    return read.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_offset"))

@@ -110,3 +110,32 @@ def zscore_feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "symbol", "timestamp", F.inline("z_scores")
     )
     return rec.reconcile_zscores(feed, computed)
+
+
+def message_rejects_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write undecodable messages, with their reasons, to a quarantine table."""
+    message_rejects(spark, tables_dir).write.mode("overwrite").parquet(folder)
+
+
+def load_zscores_to(spark: SparkSession, tables_dir: str, folder: str) -> int:
+    """Append the loadable rows to one folder per window label (``window=<label>``) and
+    return the number of unusable messages skipped."""
+    messages = _zscore_messages(spark, tables_dir)
+    store.load_rows(messages).write.mode("append").partitionBy("window").parquet(folder)
+    return msg.message_rejects(messages, msg.ZSCORE_FIELD, "zscore").count()
+
+
+def upsert_zscores_to(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Merge the z-score topic into the keyed store at ``path`` (partitioned by window label
+    and day); rerunning with the same input leaves the store unchanged."""
+    from tickstats.sources import store as stored
+
+    stored.merge_latest(spark, store.load_rows(_zscore_messages(spark, tables_dir), with_order=True), path)
+
+
+def zscores_from_stats_feed_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Publish the feed-based z-score records as z-score-topic messages."""
+    from tickstats.operators import wire
+    from tickstats.sources import topics
+
+    topics.write_topic(wire.encode_zscores(zscores_from_stats_feed(spark, tables_dir)), folder)

@@ -75,3 +75,32 @@ def tick_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-symbol 1-based position of each clean tick in (event_time, tick_id) order."""
     return tk.order_ticks(clean_ticks(spark, tables_dir))
+
+
+def read_ticks_from_offsets(spark: SparkSession, tables_dir: str, starts: dict[int, int] | None = None) -> DataFrame:
+    """Replay the tick topic from per-partition start offsets (default: each partition's
+    median offset, rounded down)."""
+    use_utc(spark)
+    starts_df = None
+    if starts is not None:
+        starts_df = spark.createDataFrame(list(starts.items()), "topic_partition int, start bigint")
+    return tk.read_from_offsets(read_ticks(spark, tables_dir), starts_df)
+
+
+def read_ticks_from_offsets_to(spark: SparkSession, tables_dir: str, out_dir: str, starts: dict[int, int] | None = None) -> None:
+    """Write the replayed messages and the last offset read per partition for the next run."""
+    rows = read_ticks_from_offsets(spark, tables_dir, starts)
+    rows.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/messages")
+    tk.last_offsets(spark.read.parquet(f"{out_dir.rstrip('/')}/messages")).write.mode("overwrite").parquet(
+        f"{out_dir.rstrip('/')}/last_offsets"
+    )
+
+
+def dedup_ticks_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the first arrival of every tick id to a table."""
+    dedup_ticks(spark, tables_dir).write.mode("overwrite").parquet(folder)
+
+
+def tick_quality_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write quarantined tick messages with their reasons to a table."""
+    tick_quality(spark, tables_dir).write.mode("overwrite").parquet(folder)
