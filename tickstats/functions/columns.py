@@ -71,10 +71,6 @@ def variant_field(v: Column, field: str) -> Column:
     return F.try_variant_get(v, f"$.{field}", "variant")
 
 
-def is_json_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
-
-
 def is_json_object_text(text: Column, parsed: Column) -> Column:
     """Whether ``text`` is a JSON object: it parsed, and valid JSON whose first non-blank
     character is '{' is an object. Cheaper than typing the parsed value, which builds a

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -30,8 +28,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc_root:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the checkpoint root for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
