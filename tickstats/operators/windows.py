@@ -72,11 +72,11 @@ def flat_window_stats(ticks: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
         "wmean", F.sum(F.col("n") * F.col("mean")).over(group) / F.sum("n").over(group)
     )
     dev = F.col("n") * (F.col("mean") - F.col("wmean")) * (F.col("mean") - F.col("wmean"))
-    merged = parts.groupBy("symbol", "ord", "end_us").agg(
-        F.first("window").alias("window"),
-        F.first("len_us").alias("len_us"),
+    # window and len_us are fixed by ord, and wmean by the group, so they are carried as
+    # keys and a max: all-numeric buffers keep this a hash aggregate on the same partitioning.
+    merged = parts.groupBy("symbol", "ord", "end_us", "window", "len_us").agg(
         F.sum("n").alias("n"),
-        F.first("wmean").alias("avg_price"),
+        F.max("wmean").alias("avg_price"),
         (F.sum("m2") + F.sum(dev)).alias("m2"),
     )
     return merged.select(
