@@ -14,10 +14,12 @@ def time_to_move(spark: SparkSession, tables_dir: str, horizon_seconds: float =
 
 
 def time_to_higher(spark: SparkSession, tables_dir: str, horizon_seconds: float = 20.0) -> DataFrame:
+    """Seconds until the same symbol first trades strictly higher, within a chosen horizon."""
     return la.time_to_higher(clean_ticks(spark, tables_dir), horizon_seconds)
 
 
 def time_to_lower(spark: SparkSession, tables_dir: str, horizon_seconds: float = 20.0) -> DataFrame:
+    """Seconds until the same symbol first trades strictly lower, within a chosen horizon."""
     return la.time_to_lower(clean_ticks(spark, tables_dir), horizon_seconds)
 
 
