@@ -114,7 +114,7 @@ def zscore_feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_rejects_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
     """Write undecodable messages, with their reasons, to a quarantine table."""
-    message_rejects(spark, tables_dir).write.mode("overwrite").parquet(folder)
+    message_rejects(spark, tables_dir).write.parquet(folder)
 
 
 def load_zscores_to(spark: SparkSession, tables_dir: str, folder: str) -> int:

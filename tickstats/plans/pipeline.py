@@ -41,22 +41,23 @@ def end_to_end_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_pipeline(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write every sink of the chain below ``out_dir``: ticks and rejects, the statistics
-    and z-score topics, the per-label score store and the two move topics.
+    """Write every sink of the chain below ``out_dir`` (which must not hold them yet): ticks
+    and rejects, the statistics and z-score topics, the per-label score store and the two
+    move topics.
 
     The ingested ticks feed four sinks, so they are written once and read back from the
     written table; that also cuts the lineage for the downstream jobs."""
     use_utc(spark)
     out = out_dir.rstrip("/")
     classified = ing.classify_quotes(read_quote_fetches(spark, tables_dir))
-    ing.accepted(classified).write.mode("overwrite").parquet(f"{out}/ticks")
-    ing.rejected(classified).write.mode("overwrite").parquet(f"{out}/rejects")
+    ing.accepted(classified).write.parquet(f"{out}/ticks")
+    ing.rejected(classified).write.parquet(f"{out}/rejects")
     quotes = spark.read.parquet(f"{out}/ticks")
     ticks = ing.as_ticks(quotes)
-    topics.write_topic(wire.encode_ticks(ticks), f"{out}/topic=price", mode="overwrite")
+    topics.write_topic(wire.encode_ticks(ticks), f"{out}/topic=price", mode="errorifexists")
     stats = win.moving_stats(ticks)
-    topics.write_topic(wire.encode_stats(stats), f"{out}/topic=price-moving", mode="overwrite")
+    topics.write_topic(wire.encode_stats(stats), f"{out}/topic=price-moving", mode="errorifexists")
     scores = zs.zscores(ticks)
-    topics.write_topic(wire.encode_zscores(scores), f"{out}/topic=price-zscore", mode="overwrite")
-    flatten_scores(scores).write.mode("overwrite").partitionBy("window").parquet(f"{out}/zscore_store")
-    topics.publish(wire.encode_moves(la.time_to_move(ticks)), f"{out}/moves", mode="overwrite")
+    topics.write_topic(wire.encode_zscores(scores), f"{out}/topic=price-zscore", mode="errorifexists")
+    flatten_scores(scores).write.partitionBy("window").parquet(f"{out}/zscore_store")
+    topics.publish(wire.encode_moves(la.time_to_move(ticks)), f"{out}/moves", mode="errorifexists")

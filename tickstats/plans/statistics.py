@@ -90,17 +90,17 @@ def read_ticks_from_offsets(spark: SparkSession, tables_dir: str, starts: dict[i
 def read_ticks_from_offsets_to(spark: SparkSession, tables_dir: str, out_dir: str, starts: dict[int, int] | None = None) -> None:
     """Write the replayed messages and the last offset read per partition for the next run."""
     rows = read_ticks_from_offsets(spark, tables_dir, starts)
-    rows.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/messages")
-    tk.last_offsets(spark.read.parquet(f"{out_dir.rstrip('/')}/messages")).write.mode("overwrite").parquet(
+    rows.write.parquet(f"{out_dir.rstrip('/')}/messages")
+    tk.last_offsets(spark.read.parquet(f"{out_dir.rstrip('/')}/messages")).write.parquet(
         f"{out_dir.rstrip('/')}/last_offsets"
     )
 
 
 def dedup_ticks_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
     """Write the first arrival of every tick id to a table."""
-    dedup_ticks(spark, tables_dir).write.mode("overwrite").parquet(folder)
+    dedup_ticks(spark, tables_dir).write.parquet(folder)
 
 
 def tick_quality_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
     """Write quarantined tick messages with their reasons to a table."""
-    tick_quality(spark, tables_dir).write.mode("overwrite").parquet(folder)
+    tick_quality(spark, tables_dir).write.parquet(folder)

@@ -1,11 +1,11 @@
-"""Keyed parquet stores merged batch by batch.
+"""Keyed parquet stores merged batch by batch, merge-on-read.
 
-A store is a parquet folder partitioned by ``window`` (the collection) and ``day``. Merging
-a batch rewrites only the partitions the batch touches: their stored rows and the new
-rows are reduced to one row per key (the latest by arrival order), the result is
-checkpointed to the shared checkpoint folder to cut its lineage from the files it will
-replace, and then written with dynamic partition overwrite. Merging the same batch twice,
-or the batches of a feed in any split, gives the same final rows."""
+A store is a parquet folder partitioned by ``window`` (the collection) and ``day``. A merge
+appends the batch reduced to one row per key (the latest by arrival order); readers reduce
+all stored rows per key the same way. Merging the same batch twice, or the batches of a
+feed in any split, therefore gives the same visible rows, and no merge ever rewrites or
+removes files that are already in the store. Compaction (rewriting a partition to one
+row per key into a new store) is a separate maintenance job."""
 
 from __future__ import annotations
 
@@ -13,40 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats.operators.store import latest_by_key
-from tickstats.session import checkpoint_root
 
 PARTITIONS = ("window", "day")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(p) and any(s.getPath().getName().startswith("window=") for s in fs.listStatus(p))
-
-
 def merge_latest(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Merge z-score store rows (symbol, timestamp, window, zscore_price, msg_id,
     arrival_time, topic_partition, topic_offset) into the store at ``path``."""
     new = latest_by_key(rows).withColumn("day", F.to_date("timestamp"))
-    if _exists(spark, path):
-        touched = new.select(*PARTITIONS).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), list(PARTITIONS), "left_semi")
-        both = stored.unionByName(new.drop("day").withColumn("day", F.to_date("timestamp")))
-        merged = latest_by_key(both.drop("day")).withColumn("day", F.to_date("timestamp"))
-    else:
-        merged = new
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    new.write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store's rows: symbol, timestamp, window, zscore_price, msg_id."""
-    return spark.read.parquet(path).select("symbol", "timestamp", "window", "zscore_price", "msg_id")
+    """The store's visible rows: symbol, timestamp, window, zscore_price, msg_id, one per
+    key. Filters on window (and day) prune partitions before the reduction."""
+    stored = spark.read.parquet(path).drop("day")
+    return latest_by_key(stored).select("symbol", "timestamp", "window", "zscore_price", "msg_id")

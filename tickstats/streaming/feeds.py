@@ -1,7 +1,7 @@
 """Streaming jobs over the poller table and the derived topics, each feeding several sinks
 from one computed micro-batch (``foreachBatch``). Every sink write is keyed by the batch
-id, so a micro-batch replayed after a failure rewrites the same output instead of adding
-to it."""
+id and skipped when that batch already committed, so a micro-batch replayed after a
+failure adds nothing and nothing written is rewritten."""
 
 from __future__ import annotations
 
@@ -18,11 +18,18 @@ from tickstats.sources import store as stored
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Idempotent per-batch write: ``folder/batch=<id>`` is replaced as a whole."""
-    w = df.write.mode("overwrite")
+    """Idempotent per-batch write to ``folder/batch=<id>``: a micro-batch replayed after it
+    was committed is skipped, so nothing written is ever rewritten or removed."""
+    target = f"{folder.rstrip('/')}/batch={batch_id}"
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
+    if marker.getFileSystem(conf).exists(marker):
+        return
+    w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{folder.rstrip('/')}/batch={batch_id}")
+    w.parquet(target)
 
 
 def ingest_batches(ticks_out: str, rejects_out: str):
