@@ -42,3 +42,19 @@ def test_writers(spark, small):
     statistics.read_ticks_from_offsets_to(spark, small, f"{root}/replay")
     last = spark.read.parquet(f"{root}/replay/last_offsets").collect()
     assert last and all(r["last_offset"] >= 0 for r in last)
+
+
+def test_run_pipeline_writes_every_sink(spark, small):
+    from tickstats.plans import pipeline
+
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"pipeline-{uuid.uuid4().hex[:8]}")
+    pipeline.run_pipeline(spark, small, out)
+    ticks = spark.read.parquet(f"{out}/ticks").count()
+    rejects = spark.read.parquet(f"{out}/rejects").count()
+    assert ticks + rejects == spark.read.parquet(f"{small}/quote_fetches.parquet").count()
+    scores = spark.read.parquet(f"{out}/zscore_store")
+    assert scores.count() == pipeline.end_to_end_scores(spark, small).count()
+    moves = spark.read.parquet(f"{out}/moves")
+    assert moves.count() == 2 * ticks
+    for topic in ("topic=price", "topic=price-moving", "topic=price-zscore"):
+        assert spark.read.parquet(f"{out}/{topic}").count() > 0
