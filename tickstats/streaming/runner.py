@@ -18,18 +18,30 @@ def read_topic_stream(spark: SparkSession, folder: str, schema: T.StructType, fi
     )
 
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(writer, spark: SparkSession, state_partitions: int | None):
-    """Start a query; ``state_partitions`` fixes the number of state partitions of a new
-    checkpoint (it is recorded there and kept on restart)."""
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    """Start a query. A new checkpoint records the number of state partitions and the state
+    store provider, and restarts keep both. Unless the session names a provider, state
+    goes to RocksDB, which keeps it off the JVM heap when there are many symbols."""
+    saved = {}
+    if state_partitions is not None:
+        saved["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if spark.conf.get(PROVIDER, None) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        saved[PROVIDER] = ROCKSDB
+    old = {k: spark.conf.get(k, None) for k in saved}
+    for k, v in saved.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def run_available(
