@@ -50,14 +50,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     lists = texts.checkpoint(postings.join(leaders.where("held > 1").drop("held"), "shingle"))
 
-    sought = docs.sparkSession.sparkContext.broadcast(texts.membership_filter(lists, "node"))
-    sets = docs.select("text").mapInArrow(_sets(size, sought), "node long, shingles array<long>")
-    sets = texts.checkpoint(sets.dropDuplicates(["node"]))
-
     mine, led = F.struct("pos", "n", "node", "spread"), F.col("leader")
     first = lists.where(mine["node"] != led["node"]).where(_may_link(mine, led, percent))
     first = texts.checkpoint(_pairs(first, F.col("node"), led["node"]))
-    links = texts.checkpoint(_verified(first, sets, percent))
+    links = _verified(first, docs, size, percent)
     found = components(links)
 
     known = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("leader")
@@ -66,9 +62,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     a, b = (rest.select("shingle", F.struct("pos", "n", "node", "spread", "component").alias(x)) for x in "ab")
     across = a.join(b, "shingle").where("a.node < b.node AND a.component <> b.component")
     across = _pairs(across.where(_may_link(F.col("a"), F.col("b"), percent)), F.col("a.node"), F.col("b.node"))
-    more = texts.checkpoint(_verified(across.join(first, ["a", "b"], "left_anti"), sets, percent))
-    if not more.isEmpty():
-        found = components(links.unionByName(more))
+    across = texts.checkpoint(across.join(first, ["a", "b"], "left_anti"))
+    if not across.isEmpty():
+        found = components(links.unionByName(_verified(across, docs, size, percent)))
 
     smallest = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = found.join(smallest, "node")
@@ -196,9 +192,14 @@ def _pairs(rows: DataFrame, a, b) -> DataFrame:
     return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough. Only documents in pairs give their sets."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    sought = docs.sparkSession.sparkContext.broadcast(texts.membership_filter(nodes, "node"))
+    sets = docs.select("text").mapInArrow(_sets(size, sought), "node long, shingles array<long>")
+    sets = texts.checkpoint(sets.dropDuplicates(["node"]))
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
     joined = joined.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    return joined.where(common * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
+    similar = common * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent
+    return texts.checkpoint(joined.where(similar).select("a", "b"))
