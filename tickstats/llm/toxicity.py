@@ -21,6 +21,7 @@ from tickstats.llm.texts import checkpoint, slices, words
 
 STEMS = range(3, 8)
 PRIOR = 2.0
+MOST_CERTAIN = 0.99
 #: What a word without toxic leaning costs a segment.
 STEP = 1.0
 #: At most so many words or stems can have the least support, whatever the corpus.
@@ -75,7 +76,9 @@ def _log_odds(labelled: DataFrame) -> dict[str, float]:
     chance: dict[str, float] = {}
     for token in sorted(known, key=lambda t: (not t.startswith("^"), len(t))):
         toxic, n = known[token]
-        chance[token] = (toxic + PRIOR * _of_kin(chance, token.lstrip("^"), share)) / (n + PRIOR)
+        # However toxic its kin, a token is certain only by its own counts.
+        kin = min(_of_kin(chance, token.lstrip("^"), share), MOST_CERTAIN)
+        chance[token] = (toxic + PRIOR * kin) / (n + PRIOR)
     base = np.log(share / (1 - share))
     scores = {t: float(np.log(p / (1 - p)) - base) for t, p in chance.items()}
     return {t: s for t, s in scores.items() if s > STEP}
