@@ -16,6 +16,9 @@ from tickstats.llm.token_counts import token_counts
 from tickstats.llm.toxicity import fit_toxicity, score_toxicity
 from tickstats.llm.vector_index import near_vectors
 
+#: About 50 MB of identifiers and labels.
+BROADCAST_ROWS = 1_000_000
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -31,8 +34,11 @@ def held_out():
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(text, label) of the documents that a fit may learn from."""
+    """(text, label) of the documents that a fit may learn from. Labels are narrow and texts
+    long, so up to BROADCAST_ROWS labels are sent to the texts; more are joined by a shuffle."""
     known = labels.where(~held_out()).select("doc_id", F.col(label).alias("label"))
+    if known.count() <= BROADCAST_ROWS:
+        known = F.broadcast(known)
     return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
 
 
