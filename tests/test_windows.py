@@ -68,3 +68,11 @@ def test_moving_stats_law(spark):
         grouped.setdefault((r["symbol"], r["window_end"]), []).append(r["window"])
     recs = {(r["symbol"], r["timestamp"]): [e["window"] for e in r["stats"]] for r in win.moving_stats(t).collect()}
     assert recs == grouped
+
+
+def test_equal_prices_over_several_buckets_deviate_by_exactly_zero(spark):
+    data = [(i, "A", T0 + timedelta(seconds=i), 0.1) for i in [*range(7), *range(31, 42), 60]]
+    made = spark.createDataFrame(data, "tick_id long, symbol string, event_time timestamp, price double")
+    found = {(r["window"], r["window_end"]): (r["avg_price"], r["std_price"]) for r in win.multi_window_stats(made).collect()}
+    assert found["1m", at(60)] == (0.1, 0.0)
+    assert found["5m", at(300)] == (0.1, 0.0)

@@ -53,6 +53,8 @@ def bucket_partials(ticks: DataFrame, base_s: int) -> DataFrame:
         F.count("price").alias("n"),
         F.avg("price").alias("mean"),
         (F.var_pop("price") * F.count("price")).alias("m2"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
     )
 
 
@@ -62,7 +64,7 @@ def flat_window_stats(ticks: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
     base_s = base_seconds(windows)
     base_us = base_s * MICROS
     parts = bucket_partials(ticks, base_s).select(
-        "symbol", "bucket", "n", "mean", "m2", F.inline(window_specs(windows))
+        "symbol", "bucket", "n", "mean", "m2", "low", "high", F.inline(window_specs(windows))
     )
     parts = parts.withColumn(
         "end_us", window_end_micros(F.col("bucket") * F.lit(base_us), F.col("len_us"))
@@ -78,7 +80,13 @@ def flat_window_stats(ticks: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
         F.sum("n").alias("n"),
         F.max("wmean").alias("avg_price"),
         (F.sum("m2") + F.sum(dev)).alias("m2"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
     )
+    # Bucket means of equal prices can differ in the last digit; the price itself is exact.
+    equal = F.col("low") == F.col("high")
+    merged = merged.withColumn("avg_price", F.when(equal, F.col("low")).otherwise(F.col("avg_price")))
+    merged = merged.withColumn("m2", F.when(equal, F.lit(0.0)).otherwise(F.col("m2")))
     return merged.select(
         "symbol",
         "ord",
