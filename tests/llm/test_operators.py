@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tickstats.llm import queries
 from tickstats.llm.archive import derived_records, digest
 from tickstats.llm.decontamination import contaminated
-from tickstats.llm.jaccard_join import near_duplicates
+from tickstats.llm.jaccard_join import _sketch, near_duplicates
 from tickstats.llm.packing import arranged, pack
 from tickstats.llm.sharding import planned, ring, shard
 from tickstats.llm.token_counts import token_counts
@@ -138,3 +138,15 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (2, "a"): (None, "arguments.q: not of type string"), (2, "b"): (None, "circle"), (3, "a"): (0, "missing need"),
     }
     assert found[1, "a"].line == '{"arguments":{"q":"x"},"id":"a","name":"f","result":"r"}'
+
+
+def test_sketches_never_differ_more_than_the_sets():
+    """Random hashes; the longer sketch is folded to the length of the shorter."""
+    rng = np.random.default_rng(3)
+    for n, gone, new in [(1, 0, 0), (30, 2, 5), (32, 0, 1), (300, 20, 20), (1000, 0, 40), (5000, 400, 100)]:
+        a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        b = np.unique(np.concatenate([a[gone:], rng.integers(0, 1 << 63, new).astype(np.uint64)]))
+        x, y = sorted((_sketch(a), _sketch(b)), key=len)
+        y = y if len(x) == len(y) else y[: len(x)] ^ y[len(x) :]
+        apart = int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
+        assert 0.8 * (gone + new) - 1 <= apart <= gone + new

@@ -5,11 +5,12 @@ of the wanted similarity must share a shingle among the first few of each (their
 so documents meet only on prefix shingles. Length, position and a coarse histogram of the
 rest rule most pairs out; the others are verified once on their whole sets.
 
-Texts with equal sets form one node, so copies never meet each other. In each list of
-documents that share a prefix shingle, all are first compared with one leader: the document
-in which that shingle comes earliest, hence the one with the fewest shingles of its own.
-Only lists that still hold several components afterwards are joined pair by pair, and only
-across components. The classes are those of comparing every pair."""
+Texts with equal sets form one node, so copies never meet each other. Each list of documents
+that share a prefix shingle has a leader: the document in which that shingle comes earliest,
+hence the one with the fewest shingles of its own. A document is first compared with the one
+that leads most of its lists, then with its other leaders outside its component. Only lists
+that still hold several components afterwards are joined pair by pair, and only across
+components. The classes are those of comparing every pair."""
 
 from __future__ import annotations
 
@@ -25,6 +26,7 @@ from tickstats.llm.graph import components
 
 COUNTER_BITS = 18
 SEGMENT = 1 << 12
+DESCRIBED = "doc_id long, key long, node long, n int, sketch array<long>, segment int, counts binary"
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -37,8 +39,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Equal sets are recognised by a 64-bit fingerprint."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    read = texts.checkpoint(docs.mapInArrow(_described(size), "doc_id long, node long, n int, segment int, counts binary"))
+    docs = docs.withColumn("key", F.xxhash64("text"))
+    read = texts.stored(docs.mapInArrow(_described(size), DESCRIBED))
     rows = read.where("segment IS NULL").select("doc_id", "node", "n")
+    known = read.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"))
     order = docs.sparkSession.sparkContext.broadcast(_counters(read.where("segment IS NOT NULL")))
 
     prefixes = docs.select("text").mapInArrow(
@@ -48,23 +52,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     leaders = postings.groupBy("shingle").agg(
         F.count("*").alias("held"), F.min(F.struct("pos", "n", "node", "spread")).alias("leader")
     )
-    lists = texts.checkpoint(postings.join(leaders.where("held > 1").drop("held"), "shingle"))
+    lists = texts.stored(postings.join(leaders.where("held > 1").drop("held"), "shingle"))
 
     mine, led = F.struct("pos", "n", "node", "spread"), F.col("leader")
-    first = lists.where(mine["node"] != led["node"]).where(_may_link(mine, led, percent))
-    first = texts.checkpoint(_pairs(first, F.col("node"), led["node"]))
-    links = _verified(first, docs, size, percent)
+    met = lists.where(mine["node"] != led["node"]).where(_may_link(mine, led, percent))
+    met = texts.checkpoint(met.groupBy("node", led["node"].alias("leader")).agg(F.count("*").alias("lists")))
+    near = _close(met, known, percent)
+    main = near.groupBy("node").agg(F.max_by("leader", F.struct("lists", "leader")).alias("leader"))
+    links = _verified(main, docs, known, size, percent)
     found = components(links)
 
-    known = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("leader")
-    mixed = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = texts.checkpoint(known.join(mixed.where("low < high").select("shingle"), "shingle"))
+    others = texts.checkpoint(_apart(near.select("node", "leader").join(main, ["node", "leader"], "left_anti"), found))
+    if not others.isEmpty():
+        links = links.unionByName(_verified(others, docs, known, size, percent))
+        found = components(links)
+
+    placed = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("leader")
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = texts.stored(placed.join(mixed.where("low < high").select("shingle"), "shingle"))
     a, b = (rest.select("shingle", F.struct("pos", "n", "node", "spread", "component").alias(x)) for x in "ab")
     across = a.join(b, "shingle").where("a.node < b.node AND a.component <> b.component")
-    across = _pairs(across.where(_may_link(F.col("a"), F.col("b"), percent)), F.col("a.node"), F.col("b.node"))
-    across = texts.checkpoint(across.join(first, ["a", "b"], "left_anti"))
+    across = across.where(_may_link(F.col("a"), F.col("b"), percent))
+    across = across.select(F.col("a.node").alias("node"), F.col("b.node").alias("leader")).distinct()
+    for one, other in (("node", "leader"), ("leader", "node")):
+        across = across.join(met.select(F.col("node").alias(one), F.col("leader").alias(other)), ["node", "leader"], "left_anti")
+    across = _close(across, known, percent)
     if not across.isEmpty():
-        found = components(links.unionByName(_verified(across, docs, size, percent)))
+        found = components(links.unionByName(_verified(across, docs, known, size, percent)))
 
     smallest = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = found.join(smallest, "node")
@@ -82,24 +96,40 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(texts.mixed(np.add.reduce(texts.mixed(shingles ^ place), keepdims=True)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of at least 2 cells a shingle, whether it holds an odd number of them, as bits
+    of longs. Where two sketches differ, so do the sets, by one shingle or more. A sketch of
+    half the length is the XOR of its halves."""
+    longs = 1 << max((len(shingles) - 1) // 32, 0).bit_length()
+    h = texts.mixed(shingles)
+    place = (h & np.uint64(longs - 1)) << np.uint64(6) | h >> np.uint64(58)
+    odd = np.bincount(place.astype(np.int64), minlength=longs * 64) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _described(size: int):
+    names = [column.split()[0] for column in DESCRIBED.split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for part in texts.slices(batches, "text"):
             sets = list(texts.shingle_sets(part["text"], size))
             cells = np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)
             counts += np.bincount(cells.astype(np.int64), minlength=len(counts))
+            sketches = [_sketch(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array([_fingerprint(s) for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int32()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
-                ["doc_id", "node", "n", "segment", "counts"],
+                [part["doc_id"], part["key"], pa.array([_fingerprint(s) for s in sets], pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int32()),
+                 pa.ListArray.from_arrays(texts.bounds_of(sketches), np.concatenate(sketches)),
+                 pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
+                names,
             )
         used = [k for k in range(len(counts) // SEGMENT) if counts[k * SEGMENT : (k + 1) * SEGMENT].any()]
         none = pa.nulls(len(used), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, pa.nulls(len(used), pa.int32()), pa.array(used, pa.int32()),
+            [none, none, none, pa.nulls(len(used), pa.int32()), pa.nulls(len(used), pa.list_(pa.int64())), pa.array(used, pa.int32()),
              pa.array([counts[k * SEGMENT : (k + 1) * SEGMENT].tobytes() for k in used], pa.binary())],
-            ["doc_id", "node", "n", "segment", "counts"],
+            names,
         )
 
     return run
@@ -158,11 +188,12 @@ def _prefixes(size: int, percent: int, order):
 def _sets(size: int, sought):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for part in texts.slices(batches, "text"):
+        wanted = (b.filter(pa.array(texts.in_filter(sought.value, b["key"].to_numpy()))) for b in batches)
+        for part in texts.slices(wanted, "text"):
             nodes, sets = [], []
             for s in texts.shingle_sets(part["text"], size):
                 node = _fingerprint(s) if len(s) else 0
-                if len(s) and node not in seen and texts.in_filter(sought.value, np.array([node]))[0]:
+                if len(s) and node not in seen:
                     seen.add(node)
                     nodes.append(node)
                     sets.append(s.view(np.int64))
@@ -173,33 +204,66 @@ def _sets(size: int, sought):
     return run
 
 
+def _may_differ(total, percent: int):
+    """How many shingles may lie in only one of two similar sets of ``total`` members together."""
+    return total - 2 * F.ceil(total * percent / (100 + percent) - 1e-9)
+
+
 def _may_link(a, b, percent: int):
     """Whether two documents that share the shingle at ``pos`` can be similar enough, if it is
     the first they share: by their sizes, by what follows the shingle, and by how their sets
     spread over eighths of the hash space (counts modulo 256), where differences add up."""
     total = a["n"] + b["n"]
-    needed = F.ceil(total * percent / (100 + percent) - 1e-9)
+    most = _may_differ(total, percent)
     lengths = (a["n"] * 100 >= b["n"] * percent) & (b["n"] * 100 >= a["n"] * percent)
-    follow = F.least(a["n"] - a["pos"], b["n"] - b["pos"]) >= needed
+    follow = F.least(a["n"] - a["pos"], b["n"] - b["pos"]) * 2 >= total - most
     apart = F.lit(0)
     for k in range(0, 64, 8):
         one, other = (F.shiftrightunsigned(x["spread"], k).bitwiseAND(F.lit(255)) for x in (a, b))
         apart = apart + F.least(F.abs(one - other), F.lit(256) - F.abs(one - other))
-    return lengths & follow & (apart <= total - 2 * needed)
-
-
-def _pairs(rows: DataFrame, a, b) -> DataFrame:
-    return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough. Only documents in pairs give their sets."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    sought = docs.sparkSession.sparkContext.broadcast(texts.membership_filter(nodes, "node"))
-    sets = docs.select("text").mapInArrow(_sets(size, sought), "node long, shingles array<long>")
-    sets = texts.checkpoint(sets.dropDuplicates(["node"]))
-    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-    joined = joined.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    similar = common * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent
-    return texts.checkpoint(joined.where(similar).select("a", "b"))
+    return lengths & follow & (apart <= most)
+
+
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs (node, leader) that lie in different components so far."""
+    for column in ("node", "leader"):
+        of = found.select(F.col("node").alias(column), F.col("component").alias(f"of_{column}"))
+        pairs = pairs.join(of, column, "left").withColumn(f"of_{column}", F.coalesce(f"of_{column}", column))
+    return pairs.where("of_node <> of_leader").select("node", "leader")
+
+
+def _close(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (node, leader and other columns) whose sketches differ in no more cells
+    than sets of the wanted similarity can. Nearly all others go before whole sets are read."""
+    columns = pairs.columns
+    for column in ("node", "leader"):
+        of = known.join(pairs.select(F.col(column).alias("node")).distinct(), "node", "left_semi")
+        pairs = pairs.join(of.select(F.col("node").alias(column), F.struct("n", "sketch").alias(f"of_{column}")), column)
+    a, b = F.col("of_node"), F.col("of_leader")
+    short = F.least(F.size(a["sketch"]), F.size(b["sketch"]))
+
+    def folded(x):
+        halves = F.zip_with(F.slice(x, 1, short), F.slice(x, short + 1, short), lambda low, high: low.bitwiseXOR(high))
+        return F.when(F.size(x) == short, x).when(F.size(x) == 2 * short, halves)
+
+    cells = F.zip_with(folded(a["sketch"]), folded(b["sketch"]), lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    differ = F.coalesce(F.aggregate(cells, F.lit(0), lambda total, more: total + more), F.lit(0))
+    return texts.checkpoint(pairs.where(differ <= _may_differ(a["n"] + b["n"], percent)).select(columns))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, known: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b) for the pairs (node, leader) whose whole sets are similar enough. Only documents
+    in pairs give their sets. A node's set travels to its leaders, never the other way: a
+    leader has many nodes, and its set would be repeated for each."""
+
+    def sets(column: str) -> DataFrame:
+        keys = known.select(F.col("node").alias(column), "key").join(pairs, column, "left_semi")
+        sought = docs.sparkSession.sparkContext.broadcast(texts.membership_filter(keys, "key"))
+        found = docs.select("text", "key").mapInArrow(_sets(size, sought), "node long, shingles array<long>")
+        return found.dropDuplicates(["node"]).select(F.col("node").alias(column), F.col("shingles").alias(f"of_{column}"))
+
+    # Written first, so that Spark can split the rows of a busy leader over tasks in the join.
+    joined = pairs.join(sets("node"), "node").join(texts.stored(sets("leader")), "leader")
+    common = F.size(F.array_intersect("of_node", "of_leader")).cast("long")
+    similar = common * (100 + percent) >= (F.size("of_node") + F.size("of_leader")) * percent
+    return texts.checkpoint(joined.where(similar).select(F.col("node").alias("a"), F.col("leader").alias("b")))
