@@ -1,6 +1,7 @@
 """Streaming jobs on made-up feeds replayed minute by minute: lateness per window,
 first-arrival deduplication, emission after the horizon, and restart from a checkpoint."""
 
+import json
 import os
 import uuid
 from datetime import datetime, timedelta, timezone
@@ -8,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from tickstats.plans import streams
+from tickstats.streaming.feeds import write_batch
 from tickstats.sources import topics
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -101,3 +103,48 @@ def test_second_prices_stream_judges_the_truncated_second(spark):
         for r in spark.read.parquet(f"{run}/out").filter(F.col("symbol") == "A").collect()
     }
     assert got == {5.0: 10.0, 36.0: 40.0, 45.0: 35.0}
+
+
+def test_equal_prices_have_no_deviation(spark):
+    rows = [(i, "A", 3 * i, 0.1, i // 7) for i in range(1, 40)]
+    run = run_dir(spark)
+    topics.replay_segments(spark, feed(spark, rows), f"{run}/topic", "arrival_time", 60, ORDER)
+    streams.run_moving_stats_stream(spark, f"{run}/topic", f"{run}/out", f"{run}/cp", state_partitions=1)
+    out = spark.read.parquet(f"{run}/out").filter(F.col("symbol") == "A").select(F.inline("stats")).collect()
+    assert out and {(r["avg_price"], r["std_price"]) for r in out} == {(0.1, 0.0)}
+
+
+def test_zscores_stream_counts_each_tick_once(spark):
+    """Made-up messages. Tick 1 is delivered twice; the last boundary closes by the markers."""
+    ticks = feed(spark, [(1, "A", 60.1, 30, 1), (1, "A", 60.1, 30, 1), (2, "A", 60.5, 60, 1), (3, "A", 61.0, 500, 1)])
+
+    def message(i, time, symbol):
+        entry = {"window": "30s", "avg_price": 25.0, "std_price": 2.0}
+        value = json.dumps({"timestamp": time.strftime("%Y-%m-%dT%H:%M:%S.000Z"), "symbol": symbol, "stats": [entry]})
+        return (i, 0, i, time, value)
+
+    later = END + timedelta(minutes=5)
+    ticks = ticks.unionByName(ticks.where("symbol = 'END'").withColumns({c: F.lit(later) for c in ("event_time", "arrival_time")}))
+    stats = [message(1, T0 + timedelta(seconds=60), "A"), message(2, END, "END"), message(3, later, "END")]
+    stats = spark.createDataFrame(stats, "msg_id long, topic_partition int, topic_offset long, arrival_time timestamp, value string")
+    run = run_dir(spark)
+    topics.replay_segments(spark, ticks, f"{run}/ticks", "arrival_time", 60, ORDER)
+    topics.replay_segments(spark, stats, f"{run}/stats", "arrival_time", 60, ORDER)
+    streams.run_zscores_stream(spark, f"{run}/ticks", f"{run}/stats", f"{run}/out", f"{run}/cp", state_partitions=1)
+    out = spark.read.parquet(f"{run}/out").where("symbol = 'A'").select(F.inline("z_scores")).collect()
+    assert [(r["window"], r["zscore_price"]) for r in out] == [("30s", 10.0)]
+
+
+def test_a_batch_appears_whole_and_once(spark):
+    folder = run_dir(spark)
+    rows = spark.range(100).withColumn("topic", F.col("id") % 2)
+    broken = rows.withColumn("id", F.when(F.col("id") == 99, F.raise_error(F.lit("lost"))).otherwise(F.col("id")))
+    write_batch(rows, folder, 0, ("topic",))
+    try:
+        write_batch(broken, folder, 1, ("topic",))
+    except Exception:
+        pass
+    assert spark.read.parquet(folder).count() == 100
+    for _ in range(2):
+        write_batch(rows, folder, 1, ("topic",))
+    assert spark.read.parquet(folder).groupBy("batch").count().orderBy("batch").collect() == [(0, 100), (1, 100)]

@@ -5,6 +5,8 @@ failure adds nothing and nothing written is rewritten."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,18 @@ from tickstats.sources import store as stored
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Idempotent per-batch write to ``folder/batch=<id>``: a micro-batch replayed after it
-    was committed is skipped, so nothing written is ever rewritten or removed."""
-    target = f"{folder.rstrip('/')}/batch={batch_id}"
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
-    if marker.getFileSystem(conf).exists(marker):
+    """Idempotent per-batch write to ``folder/batch=<id>``. The batch is written under
+    ``folder/_attempts``, which readers skip, and appears by one rename once it is whole. A
+    micro-batch replayed after that is skipped; what a failed attempt left stays unseen."""
+    folder = folder.rstrip("/")
+    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target, attempt = path(f"{folder}/batch={batch_id}"), path(f"{folder}/_attempts/{uuid.uuid4().hex}")
+    fs = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
         return
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+    df.write.partitionBy(*partition_by).parquet(attempt.toString())
+    if not fs.rename(attempt, target):
+        raise OSError(f"{attempt.toString()} can't be moved to {target.toString()}")
 
 
 def ingest_batches(ticks_out: str, rejects_out: str):
@@ -84,10 +86,12 @@ def zscores_stream(ticks: DataFrame, stats_messages: DataFrame, lateness: str =
     boundary T) is joined with the ticks of its symbol in [T, T + 1 s) (watermarked on
     event time), and the matches are averaged per record once the watermark passes the
     boundary second; every entry is then scored. The time-range condition lets Spark evict
-    both sides' join state by watermark."""
+    both sides' join state by watermark. A tick delivered again counts once: its copies have
+    the same event time, so an id need not be kept beyond it."""
     usable = ticks.filter(
         F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("event_time").isNotNull()
-    ).select(F.col("symbol").alias("t_symbol"), "price", "event_time").withWatermark("event_time", lateness)
+    ).select("tick_id", F.col("symbol").alias("t_symbol"), "price", "event_time").withWatermark("event_time", lateness)
+    usable = usable.dropDuplicates(["tick_id", "event_time"])
     order = zs.label_order()
     decoded = F.filter(
         F.transform(

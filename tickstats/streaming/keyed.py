@@ -182,10 +182,11 @@ def _stats_fn(specs):
             open_ = e > wm_us
             o, e, p = o[open_], e[open_], p[open_]
             if len(p):
-                keys, inv = np.unique(np.stack([o, e], axis=1), axis=0, return_inverse=True)
+                keys, first, inv = np.unique(np.stack([o, e], axis=1), axis=0, return_index=True, return_inverse=True)
                 inv = inv.ravel()
                 cnt = np.bincount(inv).astype(np.float64)
-                mean = np.bincount(inv, weights=p) / cnt
+                # Taken from a price of the window, so that equal prices have exactly that mean.
+                mean = p[first] + np.bincount(inv, weights=p - p[first][inv]) / cnt
                 m2 = np.bincount(inv, weights=(p - mean[inv]) ** 2)
                 for (ko, ke), nb, mb, qb in zip(keys.tolist(), cnt.tolist(), mean.tolist(), m2.tolist()):
                     if (ko, ke) in parts:
