@@ -13,17 +13,17 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.llm.graph import components
 from tickstats.llm.texts import checkpoint
 
-CODES = 32
 BLOCK = 1024
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, codes: int = CODES, sample: int = 20_000, recall: float = 0.999) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, codes: int | None = None, sample: int = 20_000, recall: float = 0.99) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id long,
     embedding array<float>).
 
@@ -34,8 +34,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, codes: int = CODES, sa
 
     The codebooks are fitted to about ``sample`` vectors, chosen by hash; all are indexed. A search
     stops where a link to a further cell is rarer than 1 - ``recall``, if neighbours differ in
-    no particular direction; with ``recall`` 1 it goes on until no link can be lost. Equal
-    vectors are compared once. A crowded cell is split into blocks, which meet pairwise."""
+    no particular direction; with ``recall`` 1 it goes on until no link can be lost.
+    Each codebook has ``codes`` centroids; unless given, the number of cells grows with the
+    square root of the number of vectors, which balances cells visited against vectors met.
+    Equal vectors are compared once. A crowded cell is split into blocks, which meet pairwise."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
     sound = F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = sound & F.exists("v", lambda x: x != 0)
@@ -44,6 +46,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, codes: int = CODES, sa
     nodes = checkpoint(nodes)
     total = nodes.count()
     chosen = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) <= int(min(1.0, sample / max(total, 1)) * (1 << 20)))
+    codes = codes or max(4, round(1.6 * total**0.25))
     grid = _Grid.fitted([np.array(r["v"]) for r in chosen.select("v").toLocalIterator()], codes, cosine, recall)
     given = vectors.sparkSession.sparkContext.broadcast(grid)
 
@@ -82,7 +85,8 @@ class _Grid:
     @classmethod
     def fitted(cls, sample: list[np.ndarray], codes: int, cosine: float, recall: float) -> _Grid:
         usual = max({len(v) for v in sample} or {2}, key=lambda n: sum(len(v) == n for v in sample)) if sample else 2
-        unit = np.array([v / np.linalg.norm(v) for v in sample if len(v) == usual]).reshape(-1, usual)
+        same = [v for v in sample if len(v) == usual]
+        unit = _unit(np.array(same)) if same else np.zeros((0, usual))
         half = usual // 2
         # Unit vectors of that cosine lie at most so far apart, squared, and in one of many
         # directions, such as that of another cell, mostly by much less.
@@ -117,6 +121,18 @@ class _Grid:
         return out
 
 
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of as many components each, one a row."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _unit(values: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1."""
+    # By their largest component first, so that no square overflows or vanishes.
+    values = values / np.abs(values).max(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None] - 2 * a @ b.T, 0)
 
@@ -145,12 +161,11 @@ def _placed(given):
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK):
                 batch = whole.slice(start, BLOCK)
-                lists = [np.array(v) for v in batch["v"].to_pylist()]
-                usual = np.array([len(v) == size for v in lists])
-                cells: list[list[int]] = [[-len(v), -len(v)] for v in lists]  # other lengths have a cell each
+                length = pc.list_value_length(batch["v"]).to_numpy(zero_copy_only=False)
+                usual = length == size
+                cells: list[list[int]] = [[-n, -n] for n in length.tolist()]  # other lengths have a cell each
                 if usual.any():
-                    unit = np.array([v / np.linalg.norm(v) for v, u in zip(lists, usual) if u])
-                    first, second = grid.lower_bounds(unit)
+                    first, second = grid.lower_bounds(_unit(_matrix(batch["v"].filter(pa.array(usual)))))
                     own = first.argmin(1) * second.shape[1] + second.argmin(1)
                     for k, cell, a, b in zip(np.flatnonzero(usual), own, first, second):
                         cells[k] = [int(cell), *grid.visits(a, b)]
@@ -173,8 +188,7 @@ def _compared(cosine: float):
     def run(table):
         seeks = table["seeks"].to_numpy()
         node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        values = np.array(table["v"].to_pylist(), float)
-        values /= np.linalg.norm(values, axis=1, keepdims=True)
+        values = _unit(_matrix(pa.concat_arrays(table["v"].chunks)))
         near = values[seeks] @ values[~seeks].T >= cosine
         near &= node[seeks][:, None] != node[~seeks][None]
         links = near @ copies[~seeks]
