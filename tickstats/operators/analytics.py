@@ -217,3 +217,45 @@ def tick_rate_profile(ticks: DataFrame, bucket_seconds: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("active_buckets"),
         F.max("n").alias("max_bucket_ticks"),
     )
+
+
+def alert_outcomes(flat: DataFrame, moves: DataFrame, k: float = 3.0, tolerance: float = 1e-6) -> DataFrame:
+    """What followed extreme scores, next to ordinary ones: window, alert ('up' from ``k`` on,
+    'down' from -``k`` on, else 'none'), scores, higher_found, lower_found, mean_higher,
+    mean_lower. ``moves`` holds the time-to-move rows; the first tick of the second that was
+    scored stands for the score."""
+    us = micros("timestamp")
+    outcome = F.struct(us.alias("us"), "tick_id", "higher_found", "higher_window", "lower_found", "lower_window")
+    entries = moves.groupBy("symbol", F.timestamp_micros(us - F.pmod(us, F.lit(MICROS))).alias("timestamp")).agg(
+        F.min(outcome).alias("entry")
+    )
+    z, limit = F.col("zscore_price"), F.lit(k - tolerance)
+    alert = F.when(z >= limit, "up").when(z <= -limit, "down").otherwise("none").alias("alert")
+    higher, lower = F.col("entry.higher_found"), F.col("entry.lower_found")
+    return flat.filter(z.isNotNull()).join(entries, ["symbol", "timestamp"]).groupBy("window", alert).agg(
+        F.count("*").alias("scores"),
+        F.count_if(higher).alias("higher_found"),
+        F.count_if(lower).alias("lower_found"),
+        F.avg(F.when(higher, F.col("entry.higher_window"))).alias("mean_higher"),
+        F.avg(F.when(lower, F.col("entry.lower_window"))).alias("mean_lower"),
+    )
+
+
+def late_tick_corrections(ticks_with_arrival: DataFrame, lateness_seconds: int = 10, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """Windows that the streaming statistics job published without their late ticks, as
+    published and as they should be: symbol, timestamp, window, ticks, late_ticks,
+    live_avg_price, live_std_price, avg_price, std_price. One aggregation, combined before
+    the shuffle, computes both versions."""
+    specs = F.array(*[F.struct(F.lit(lbl).alias("window"), F.lit(sec * MICROS).alias("len_us")) for _, lbl, sec in ordered_windows(windows)])
+    t = with_high_mark(ticks_with_arrival).select("symbol", "price", "event_time", "w_us", F.inline(specs))
+    t = t.withColumn("end_us", window_end_micros(micros("event_time"), F.col("len_us")))
+    late = F.coalesce(F.col("end_us") <= F.col("w_us") - F.lit(lateness_seconds * MICROS), F.lit(False))
+    in_time = F.when(~late, F.col("price"))
+    return t.groupBy("symbol", F.timestamp_micros("end_us").alias("timestamp"), "window").agg(
+        F.count("*").alias("ticks"),
+        F.count_if(late).alias("late_ticks"),
+        F.avg(in_time).alias("live_avg_price"),
+        F.stddev_samp(in_time).alias("live_std_price"),
+        F.avg("price").alias("avg_price"),
+        F.stddev_samp("price").alias("std_price"),
+    ).filter("late_ticks > 0")

@@ -63,3 +63,12 @@ def latest_snapshot(store: DataFrame) -> DataFrame:
     return store.groupBy("symbol", "window").agg(newest).select(
         "symbol", "window", "n.timestamp", "n.zscore_price", "n.msg_id"
     )
+
+
+def compaction_report(rows: DataFrame) -> DataFrame:
+    """Stored rows that a compaction keeps and removes: window, stored_rows, kept_rows,
+    removed_rows. Rows are counted per key first, so no label is gathered in one task."""
+    keys = rows.groupBy(*STORE_KEY).agg(F.count("*").alias("n"))
+    return keys.groupBy("window").agg(F.sum("n").alias("stored_rows"), F.count("*").alias("kept_rows")).select(
+        "window", "stored_rows", "kept_rows", (F.col("stored_rows") - F.col("kept_rows")).alias("removed_rows")
+    )

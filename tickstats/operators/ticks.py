@@ -161,3 +161,27 @@ def read_from_offsets(ticks: DataFrame, starts: DataFrame | None = None) -> Data
 def last_offsets(read: DataFrame) -> DataFrame:
     """The last offset read per partition, to start the next run after it."""
     return read.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_offset"))
+
+
+def feed_gaps(ticks: DataFrame, gap_seconds: float = 30.0, window_seconds: int = 30) -> DataFrame:
+    """Silent stretches longer than ``gap_seconds`` between a symbol's consecutive ticks:
+    symbol, gap_start, gap_end, gap_s, empty_windows (whole windows of ``window_seconds``
+    between those of the two ticks).
+
+    Two ticks of one bucket as long as the gap are never that far apart, so only each
+    bucket's first and last tick time are put in order, however busy the symbol is."""
+    gap_us, window_us = int(round(gap_seconds * MICROS)), F.lit(window_seconds * MICROS)
+    us = micros("event_time")
+    buckets = ticks.groupBy("symbol", F.floor(us / F.lit(gap_us)).alias("bucket")).agg(
+        F.min(us).alias("first_us"), F.max(us).alias("last_us")
+    )
+    following = F.lead("first_us").over(Window.partitionBy("symbol").orderBy("bucket"))
+    gaps = buckets.withColumn("next_us", following).filter(F.col("next_us") - F.col("last_us") > gap_us)
+    between = F.floor(F.col("next_us") / window_us) - F.floor(F.col("last_us") / window_us) - 1
+    return gaps.select(
+        "symbol",
+        F.timestamp_micros("last_us").alias("gap_start"),
+        F.timestamp_micros("next_us").alias("gap_end"),
+        ((F.col("next_us") - F.col("last_us")) / F.lit(float(MICROS))).alias("gap_s"),
+        F.greatest(between, F.lit(0)).cast("bigint").alias("empty_windows"),
+    )

@@ -159,3 +159,40 @@ def tumbling_stats(ticks: DataFrame, seconds: int = 30) -> DataFrame:
         "avg_price",
         "std_price",
     )
+
+
+def price_candles(ticks: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """Open, high, low and close price of every window holding a tick: symbol, window,
+    window_start, window_end, open, high, low, close, ticks. First and last follow
+    (event_time, tick_id). Ticks are read once, into one candle per base bucket; longer
+    windows are built from those."""
+    base_us = base_seconds(windows) * MICROS
+    us = micros("event_time")
+    order = F.struct(us, "tick_id")
+    small = ticks.groupBy("symbol", F.floor(us / F.lit(base_us)).alias("bucket")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.count("*").alias("ticks"),
+    )
+    parts = small.select("*", F.inline(window_specs(windows)))
+    end = window_end_micros(F.col("bucket") * F.lit(base_us), F.col("len_us")).alias("end_us")
+    merged = parts.groupBy("symbol", "window", "len_us", end).agg(
+        F.min_by("open", "bucket").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "bucket").alias("close"),
+        F.sum("ticks").alias("ticks"),
+    )
+    return merged.select(
+        "symbol",
+        "window",
+        F.timestamp_micros(F.col("end_us") - F.col("len_us")).alias("window_start"),
+        F.timestamp_micros("end_us").alias("window_end"),
+        "open",
+        "high",
+        "low",
+        "close",
+        "ticks",
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.columns import MICROS, base_seconds, micros, zscore
-from tickstats.operators.windows import flat_window_stats, moving_stats_records, ordered_windows
+from tickstats.operators.windows import flat_window_stats, moving_stats_records, ordered_windows, window_specs
 from tickstats.schemas import DEFAULT_WINDOWS
 
 
@@ -140,3 +140,34 @@ def zscores_from_feed(ticks: DataFrame, feed_entries: DataFrame, windows=DEFAULT
             "es", lambda e: F.struct(e["window"].alias("window"), e["zscore_price"].alias("zscore_price"))
         ).alias("z_scores"),
     )
+
+
+def tick_zscores(ticks: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """Every tick scored against the last closed window of each length: tick_id, symbol,
+    timestamp, price, z_scores = [(window, zscore_price), ...] by length. A window without a
+    tick gives no entry, and an undefined score stays as a NULL entry.
+
+    Ticks of one base bucket share their closed windows, so the statistics are gathered once
+    per symbol and bucket and each tick meets one row."""
+    base_us = base_seconds(windows) * MICROS
+    bucket = F.floor(micros("event_time") / F.lit(base_us)).alias("bucket")
+    start = F.col("bucket") * F.lit(base_us)
+    closed = ticks.select("symbol", bucket).distinct().select("symbol", "bucket", F.inline(window_specs(windows)))
+    closed = closed.select("symbol", "bucket", "ord", (start - F.pmod(start, F.col("len_us"))).alias("end_us"))
+    entry = F.struct("ord", "window", "avg_price", "std_price")
+    records = (
+        closed.join(flat_window_stats(ticks, windows), ["symbol", "ord", "end_us"])
+        .groupBy("symbol", "bucket")
+        .agg(F.sort_array(F.collect_list(entry)).alias("stats"))
+    )
+    scored = F.transform(
+        "stats",
+        lambda e: F.struct(
+            e["window"].alias("window"),
+            zscore(F.col("price"), e["avg_price"], e["std_price"]).alias("zscore_price"),
+        ),
+    )
+    joined = ticks.select("tick_id", "symbol", "event_time", "price", bucket).join(records, ["symbol", "bucket"], "left")
+    return joined.select(
+        "tick_id", "symbol", F.col("event_time").alias("timestamp"), "price", F.coalesce(scored, F.array()).alias("z_scores")
+    )

@@ -90,6 +90,11 @@ def latest_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.latest_snapshot(upsert_zscores(spark, tables_dir))
 
 
+def compact_zscore_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that compacting the loaded z-score messages keeps and removes, per label."""
+    return store.compaction_report(load_zscores(spark, tables_dir))
+
+
 def zscores_from_stats_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second tick prices joined with the landed statistics topic and scored."""
     entries = msg.latest_stats_entries(_stats_messages(spark, tables_dir), WINDOW_LABELS)
@@ -139,3 +144,11 @@ def zscores_from_stats_feed_to(spark: SparkSession, tables_dir: str, folder: str
     from tickstats.sources import topics
 
     topics.write_topic(wire.encode_zscores(zscores_from_stats_feed(spark, tables_dir)), folder)
+
+
+def compact_zscore_store_to(spark: SparkSession, path: str, new_path: str) -> DataFrame:
+    """Write the keyed store at ``path`` to ``new_path`` without superseded scores, and report
+    what was removed."""
+    from tickstats.sources import store as stored
+
+    return stored.compact(spark, path, new_path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstats.operators import lookahead as la
 from tickstats.operators import wire
+from tickstats.plans.reports import late_tick_corrections
 from tickstats.plans.statistics import clean_ticks, moving_stats, zscores
 from tickstats.sources import topics
 
@@ -45,3 +46,14 @@ def publish_moving_stats_to(spark: SparkSession, tables_dir: str, folder: str) -
 
 def publish_zscores_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
     topics.write_topic(publish_zscores(spark, tables_dir), folder)
+
+
+def publish_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics-topic messages for the boundaries at which a window was published without
+    its late ticks: whole records, as they should have been."""
+    affected = late_tick_corrections(spark, tables_dir).select("symbol", "timestamp").distinct()
+    return wire.encode_stats(moving_stats(spark, tables_dir).join(affected, ["symbol", "timestamp"], "left_semi"))
+
+
+def publish_corrections_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    topics.write_topic(publish_corrections(spark, tables_dir), folder)

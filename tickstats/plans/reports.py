@@ -89,3 +89,19 @@ def tick_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and hour, tick count and the busiest 20-second bucket, to size the
     look-ahead buckets."""
     return an.tick_rate_profile(clean_ticks(spark, tables_dir))
+
+
+def feed_gaps(spark: SparkSession, tables_dir: str, gap_seconds: float = 30.0) -> DataFrame:
+    """Silent stretches in each symbol's feed, and the statistics windows they leave empty."""
+    return tk.feed_gaps(clean_ticks(spark, tables_dir), gap_seconds)
+
+
+def alert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how fast prices move after extreme scores, against ordinary ones."""
+    t = clean_ticks(spark, tables_dir)
+    return an.alert_outcomes(zs.zscores_flat(t), la.time_to_move(t))
+
+
+def late_tick_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics windows published without their late ticks, with the corrected values."""
+    return an.late_tick_corrections(_ticks_with_arrival(spark, tables_dir))

@@ -60,6 +60,16 @@ def zscores_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zs.zscores_flat(clean_ticks(spark, tables_dir))
 
 
+def price_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low and close price per symbol and window at all six resolutions."""
+    return win.price_candles(clean_ticks(spark, tables_dir))
+
+
+def tick_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tick scored against the last closed window of each length."""
+    return zs.tick_zscores(clean_ticks(spark, tables_dir))
+
+
 def dedup_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival of every tick id, all columns unchanged."""
     use_utc(spark)

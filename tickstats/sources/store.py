@@ -4,15 +4,15 @@ A store is a parquet folder partitioned by ``window`` (the collection) and ``day
 appends the batch reduced to one row per key (the latest by arrival order); readers reduce
 all stored rows per key the same way. Merging the same batch twice, or the batches of a
 feed in any split, therefore gives the same visible rows, and no merge ever rewrites or
-removes files that are already in the store. Compaction (rewriting a partition to one
-row per key into a new store) is a separate maintenance job."""
+removes files that are already in the store. ``compact`` writes one row per key into a new
+store, which readers turn to once it is complete."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.operators.store import latest_by_key
+from tickstats.operators.store import compaction_report, latest_by_key
 
 PARTITIONS = ("window", "day")
 
@@ -29,3 +29,14 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     key. Filters on window (and day) prune partitions before the reduction."""
     stored = spark.read.parquet(path).drop("day")
     return latest_by_key(stored).select("symbol", "timestamp", "window", "zscore_price", "msg_id")
+
+
+def compact(spark: SparkSession, path: str, new_path: str) -> DataFrame:
+    """Write the store at ``path`` to ``new_path`` without superseded rows, and report per
+    window label what was kept and removed. The old store stays as it is; the new one
+    accepts further merges."""
+    stored = spark.read.parquet(path).drop("day")
+    merged = latest_by_key(stored).withColumn("day", F.to_date("timestamp"))
+    # One task per label and day writes that folder's file; AQE splits the large ones.
+    merged.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(new_path)
+    return compaction_report(stored)
