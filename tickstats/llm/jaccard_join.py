@@ -26,6 +26,8 @@ from tickstats.llm.graph import components
 
 COUNTER_BITS = 18
 SEGMENT = 1 << 12
+# Words, hashes and sets take many times the bytes of their texts.
+SLICE_BYTES = 2 << 20
 DESCRIBED = "doc_id long, key long, node long, n int, sketch array<long>, segment int, counts binary"
 
 
@@ -112,7 +114,7 @@ def _described(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
-        for part in texts.slices(batches, "text"):
+        for part in texts.slices(batches, "text", SLICE_BYTES):
             sets = list(texts.shingle_sets(part["text"], size))
             cells = np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)
             counts += np.bincount(cells.astype(np.int64), minlength=len(counts))
@@ -156,7 +158,7 @@ def _counters(parts: DataFrame) -> np.ndarray:
 def _prefixes(size: int, percent: int, order):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for part in texts.slices(batches, "text"):
+        for part in texts.slices(batches, "text", SLICE_BYTES):
             nodes, sizes, spreads, prefixes = [], [], [], []
             for s in texts.shingle_sets(part["text"], size):
                 node = _fingerprint(s) if len(s) else 0
@@ -189,7 +191,7 @@ def _sets(size: int, sought):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         wanted = (b.filter(pa.array(texts.in_filter(sought.value, b["key"].to_numpy()))) for b in batches)
-        for part in texts.slices(wanted, "text"):
+        for part in texts.slices(wanted, "text", SLICE_BYTES):
             nodes, sets = [], []
             for s in texts.shingle_sets(part["text"], size):
                 node = _fingerprint(s) if len(s) else 0
