@@ -2,6 +2,7 @@
 rows made up here: nulls, empty and long texts, ties, repeated rows and clashing columns."""
 
 import json
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -102,6 +103,16 @@ def test_benchmark_passages_survive_substitutions(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.n_words, r.n_changed) for r in found} == {(1, 7, 90, 40, 0), (2, 7, 1, 40, 2)}
 
 
+def test_passages_are_found_wherever_a_fifth_of_the_words_change(spark):
+    items = {n: text(100 * n, n).split() for n in (*range(8, 17), 60)}
+    changed = [(n, gone) for n in range(8, 17) for gone in combinations(range(1, n - 1), n // 5)]
+    changed += [(60, tuple(range(first, 59, step))) for step in (5, 6) for first in range(1, step)]
+    rows = [(k, " ".join("other" if i in gone else w for i, w in enumerate(items[n]))) for k, (n, gone) in enumerate(changed)]
+    bench = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.n_words, r.n_changed) for r in found} == {(k, n, n, len(gone)) for k, (n, gone) in enumerate(changed)}
+
+
 def test_segments_are_maximal():
     assert segments(np.array([3, 4, 30]), np.array([5.0, 4.0, 6.0])) == [(3, 4, 9.0), (30, 30, 6.0)]
     assert segments(np.array([0, 3]), np.array([5.0, 5.0])) == [(0, 3, 8.0)]

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from tickstats.llm import texts
 
-#: 1: the word counts, 0: it may differ.
-MASKS = ("11111111", "1101100110111", "11101001100101011")
+#: 1: the word counts, 0: it may differ. Wherever a fifth of 12 to 25 words are changed, one of
+#: these still fits; a longer passage has a part of such a length with no larger share changed.
+MASKS = ("1101111", "111010000011", "1101000111", "1010100111")
+#: With these, the same holds for items of 8 to 11 words whose first and last word are unchanged.
+SHORT_MASKS = ("1111011", "111111", "1110001011")
 CONTEXT = 64
-SPAN = max(map(len, MASKS))
+SPAN = max(map(len, MASKS + SHORT_MASKS))
 LEAST_WORDS = 13
+LEAST_ITEM = 8
 LEAST_SHARE = 0.8
 
 
@@ -29,7 +33,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document (doc_id long, text) shares with a benchmark item (item_id long, text).
 
     A passage is a run of at least 13 words, or a whole shorter item, of which at most a fifth
-    are changed; the longest one for each pair is given. Case is ignored and words are split at
+    are changed, but not the first or last; the longest one for each pair is given. Case is ignored and words are split at
     white space. Items of fewer than 8 words can't be told from common phrases and match
     nothing, as do null and empty texts. Repeated rows give the same passage once."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
@@ -37,8 +41,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = texts.checkpoint(items.withColumn("item", F.monotonically_increasing_id()))
     seeds = items.select("item", F.inline("seeds"))
     sought = docs.sparkSession.sparkContext.broadcast(texts.membership_filter(seeds, "seed"))
+    short = not items.where((F.size("words") < LEAST_WORDS) & (F.size("seeds") > 0)).isEmpty()
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _regions(sought), "doc_id long, start int, words array<long>, seeds array<struct<seed:long,at:int>>"
+        _regions(sought, MASKS + SHORT_MASKS if short else MASKS), "doc_id long, start int, words array<long>, seeds array<struct<seed:long,at:int>>"
     )
     regions = texts.checkpoint(found.withColumn("region", F.monotonically_increasing_id()))
     hits = regions.select("region", F.inline("seeds")).withColumnRenamed("at", "there").join(seeds, "seed")
@@ -50,10 +55,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of all spans under all masks, and where each starts."""
+def _seeds(words: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of all spans under the masks, and where each starts."""
     seeds, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for number, mask in enumerate(MASKS, 1):
+    for number, mask in enumerate(masks, 1):
         n = len(words) - len(mask) + 1
         if n > 0:
             seed = np.full(n, number, np.uint64)
@@ -84,17 +89,18 @@ def _long_lists(lists: list[np.ndarray]) -> pa.Array:
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in texts.slices(batches, "text"):
         found = list(_word_lists(part["text"]))
-        yield pa.RecordBatch.from_arrays([part["item_id"], _long_lists(found), _seed_lists([_seeds(w) for w in found])], ["item_id", "words", "seeds"])
+        masks = [() if len(w) < LEAST_ITEM else MASKS + SHORT_MASKS if len(w) < LEAST_WORDS else MASKS for w in found]
+        yield pa.RecordBatch.from_arrays([part["item_id"], _long_lists(found), _seed_lists(list(map(_seeds, found, masks)))], ["item_id", "words", "seeds"])
 
 
-def _regions(sought):
+def _regions(sought, masks: tuple[str, ...]):
     """The stretches of documents around seeds that the benchmark may have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.slices(batches, "text"):
             rows, starts, stretches, lists = [], [], [], []
             for row, words in enumerate(_word_lists(part["text"])):
-                seeds, places = _seeds(words)
+                seeds, places = _seeds(words, masks)
                 hit = np.flatnonzero(texts.in_filter(sought.value, seeds)) if len(seeds) else []
                 if not len(hit):
                     continue
