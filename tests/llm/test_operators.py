@@ -16,7 +16,7 @@ from tickstats.llm.packing import arranged, pack
 from tickstats.llm.sharding import planned, ring, shard
 from tickstats.llm.token_counts import token_counts
 from tickstats.llm.tool_calls import linked_calls
-from tickstats.llm.toxicity import segments
+from tickstats.llm.toxicity import ToxicityModel, score_toxicity, segments
 from tickstats.llm.vector_index import near_vectors
 
 DOCS = "doc_id long, text string, score double, row string, label int"
@@ -119,6 +119,35 @@ def test_segments_are_maximal():
     assert segments(np.array([], int), np.array([])) == []
 
 
+def test_repeated_words_count_once_in_each_segment():
+    def best(low, high):
+        scored = [(0.0, 0, 0)]
+        for i in range(low, high):
+            for j in range(i, high):
+                known = {word[k]: value[word[k]] for k in range(i, j + 1) if word[k] < 4}
+                scored.append((sum(known.values()) - (j + 1 - i - len(known)), -j, i))
+        score, last, first = max(scored)
+        return [*best(low, first), (first, -last, score), *best(1 - last, high)] if score > 0 else []
+
+    value, rng = np.array([1.375, 2.125, 3.5, 5.25]), np.random.default_rng(5)
+    for _ in range(200):
+        word = rng.integers(0, 12, 30)
+        places = np.flatnonzero(word < 4)
+        found = segments(places, value[word[places]], word[places])
+        assert found == best(0, 30)
+
+
+def test_toxic_passages_are_found_after_single_toxic_words(spark):
+    # Words and scores made up for the test.
+    model = ToxicityModel({f"bad{k}": 4.0 for k in range(5)}, cut=8.0)
+    single, dense = " ".join(f"bad{k} {text(0, 20)}" for k in range(5)), " ".join(model.scores)
+    rows = [(1, single), (2, f"{single} {dense}"), (3, f"{dense} {text(0, 40)} {dense}")]
+    found = {r.row.doc_id: r for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert found[1].score < 0.5 <= min(found[2].score, found[3].score)
+    assert [(p.first_word, p.last_word, p.score) for p in found[2].passages][-1] == (105, 109, 20.0)
+    assert [(p.first_word, p.last_word, p.score) for p in found[3].passages] == [(0, 4, 20.0), (45, 49, 20.0)]
+
+
 @pytest.mark.parametrize("job, label, bar", [(queries.document_quality, "quality", 0.95), (queries.document_toxicity, "toxic", 0.9)])
 def test_held_out_labels(spark, medium, job, label, bar):
     labels = spark.read.parquet(f"{medium}/labels.parquet")

@@ -2,12 +2,13 @@
 
 A word's log-odds of standing in a toxic text come from document counts with Dirichlet priors:
 each stem (first letters) leans on the next shorter one and a word on its longest stem, so rare
-and unseen forms score like their kin. A linear scan finds every maximal segment of each text. How
+and unseen forms score like their kin. Scans find every maximal segment of each text. How
 often clean texts reach a score by chance follows the tail of an extreme-value distribution,
 which makes segments of texts of any length comparable."""
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -94,7 +95,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``passages`` are the maximal segments of the column text: first and last word, counted
     from 0, and score. ``score`` is 0 to 1; from 0.5 the text is toxic. Null and empty texts
-    have no passages and score near 0. A word counts at its first place in a text."""
+    have no passages and score near 0. A word counts once in each segment."""
     given = docs.sparkSession.sparkContext.broadcast(model.scores)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,11 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             of_word = np.array([scores.get(w) or _of_kin(scores, w, 0.0) for w in _bare(vocabulary).to_numpy(zero_copy_only=False).tolist()])
             values = of_word[codes] if len(codes) else np.zeros(0)
             hits = np.flatnonzero(values)
-            # A word that comes again in its text is no new evidence.
-            text = np.searchsorted(bounds, hits, side="right")
-            hits = np.sort(hits[np.unique(text * len(vocabulary) + codes[hits], return_index=True)[1]])
             cuts = np.searchsorted(hits, bounds)
-            found = [segments(hits[a:b] - start, values[hits[a:b]]) for a, b, start in zip(cuts[:-1], cuts[1:], bounds[:-1])]
+            found = [segments(hits[a:b] - start, values[hits[a:b]], codes[hits[a:b]]) for a, b, start in zip(cuts[:-1], cuts[1:], bounds[:-1])]
             passages = [[{"first_word": a, "last_word": b, "score": s} for a, b, s in x] for x in found]
             kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())]))
             yield pa.RecordBatch.from_arrays([part["row"], pa.array(np.diff(bounds), pa.int64()), pa.array(passages, kind)], ["row", "n_words", "passages"])
@@ -134,24 +132,60 @@ def _best_cut(seen) -> float:
     return float((edges[best[0]] + edges[best[-1] + 1]) / 2)
 
 
-def segments(places: np.ndarray, values: np.ndarray) -> list[tuple[int, int, float]]:
+def segments(places: np.ndarray, values: np.ndarray, codes: np.ndarray | None = None) -> list[tuple[int, int, float]]:
     """All maximal segments of a text whose words at ``places`` score ``values`` and all
-    others -STEP, in one pass: each new segment joins the earlier ones that it can better."""
-    out: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
-    total, last = 0.0, -1
-    for place, value in zip(places.tolist(), values.tolist()):
-        before = total - STEP * (place - last - 1)
-        first, total, last = place, before + value, place
-        while True:
-            k = len(out) - 1
-            while k >= 0 and out[k][2] >= before:
-                k -= 1
-            if k < 0 or out[k][3] >= total:
-                break
-            first, before = out[k][0], out[k][2]
-            del out[k:]
-        out.append((first, place, before, total))
-    return [(a, b, after - before) for a, b, before, after in out]
+    others -STEP: the best segment, and in the same way those before and after it. A word
+    that comes again in a segment (equal ``codes``) is no new evidence there and costs STEP."""
+    place, value = places.tolist(), values.tolist()
+    code = list(range(len(place))) if codes is None else codes.tolist()
+    out, parts = [], [(0, len(place))]
+    while parts:
+        begin, end = parts.pop()
+        while begin < end:
+            score, first, last, stop = _best_segment(place, value, code, begin, end)
+            out.append((place[first], place[last], score))
+            parts += [(begin, first), (last + 1, stop)]
+            begin = stop
+    return sorted(out)
+
+
+def _best_segment(place: list[int], value: list[float], code: list[int], begin: int, end: int) -> tuple[float, int, int, int]:
+    """(score, first, last, stop): the best segment from ``begin`` up to ``stop``, which no
+    better segment crosses."""
+    # Starts that may still lead to the best segment, and how much more each scores than the
+    # next. One that scores no more than a later start never will, as it holds more words.
+    starts: list[int] = []
+    leads: list[float] = []
+    total, best, seen = 0.0, (0.0, begin, begin), {}
+
+    def lower(k: int, cost: float) -> float:
+        """Take ``cost`` from the first k + 1 starts; returns the change of the first one's score."""
+        change = -cost
+        leads[k] -= cost
+        while leads[k] <= 0:
+            rest = leads.pop(k)
+            starts.pop(k)
+            if k == 0:
+                return change - rest
+            k -= 1
+            leads[k] += rest
+        return change
+
+    for j in range(begin, end):
+        if j > begin:
+            total += lower(len(starts) - 1, STEP * (place[j] - place[j - 1] - 1))
+            if not starts:
+                return *best, j
+        starts.append(j)
+        leads.append(value[j])
+        total += value[j]
+        again = bisect_right(starts, seen.get(code[j], -1)) - 1
+        if again >= 0:
+            total += lower(again, value[j] + STEP)
+        seen[code[j]] = j
+        if total > best[0]:
+            best = (total, starts[0], j)
+    return *best, end
 
 
 def _bare(vocabulary: pa.Array) -> pa.Array:
