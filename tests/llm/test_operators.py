@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickstats.llm import queries
@@ -16,7 +17,7 @@ from tickstats.llm.packing import arranged, pack
 from tickstats.llm.sharding import planned, ring, shard
 from tickstats.llm.token_counts import token_counts
 from tickstats.llm.tool_calls import linked_calls
-from tickstats.llm.toxicity import ToxicityModel, score_toxicity, segments
+from tickstats.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, segments
 from tickstats.llm.vector_index import near_vectors
 
 DOCS = "doc_id long, text string, score double, row string, label int"
@@ -148,6 +149,14 @@ def test_toxic_passages_are_found_after_single_toxic_words(spark):
     assert [(p.first_word, p.last_word, p.score) for p in found[3].passages] == [(0, 4, 20.0), (45, 49, 20.0)]
 
 
+def test_rare_toxic_words_count_in_a_large_corpus(spark):
+    # Texts made up for the test; three toxic ones hold a word of their own.
+    common = F.concat_ws(" ", F.transform(F.sequence(F.lit(100), F.lit(799)), lambda k: F.concat(F.lit("w"), k)))
+    rare = F.when(F.col("id").isin(1, 3, 5), "rareword").otherwise("")
+    labelled = spark.range(12_000).select(F.concat_ws(" ", "id", common, rare).alias("text"), (F.col("id") % 2).alias("label"))
+    assert "rareword" in fit_toxicity(labelled).scores
+
+
 @pytest.mark.parametrize("job, label, bar", [(queries.document_quality, "quality", 0.95), (queries.document_toxicity, "toxic", 0.9)])
 def test_held_out_labels(spark, medium, job, label, bar):
     labels = spark.read.parquet(f"{medium}/labels.parquet")

@@ -25,8 +25,8 @@ PRIOR = 2.0
 MOST_CERTAIN = 0.99
 #: What a word without toxic leaning costs a segment.
 STEP = 1.0
-#: At most so many words or stems can have the least support, whatever the corpus.
-MOST_TOKENS = 1_000_000
+#: Toxic texts that a word or stem must stand in to count.
+SUPPORT = 3
 EDGES = ".,;:!?\"'()[]{}<>*_-#$%&|~`"
 PASSAGES = "array<struct<first_word:int,last_word:int,score:double>>"
 
@@ -39,11 +39,15 @@ class ToxicityModel:
     cut: float = 0.0
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """A model from rows of (text, label): 1 toxic, 0 clean, others ignored. It is calibrated
-    on a quarter of the texts, told apart by a hash so that copies stay together, with counts
-    of the others; then all are counted. Without rows of both labels no text is toxic."""
+def fit_toxicity(labelled: DataFrame, max_rows: int = 100_000) -> ToxicityModel:
+    """A model from rows of (text, label): 1 toxic, 0 clean, others ignored. About ``max_rows``
+    texts are used, chosen by a hash of the text, which bounds the model on any corpus; more
+    rows teach it rarer words and need more of the driver's memory. It is calibrated on
+    a quarter of the texts, told apart by a hash so that copies stay together, with counts of
+    the others; then all are counted. Without rows of both labels no text is toxic."""
     labelled = labelled.where("label IN (0, 1)").select(F.col("text").cast("string"), F.col("label").cast("int"))
+    share = min(1.0, max_rows / max(labelled.count(), 1))
+    labelled = labelled.where(F.pmod(F.xxhash64(F.lit("fit"), "text"), F.lit(1 << 20)) < int(share * (1 << 20)))
     held = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     model = ToxicityModel(_log_odds(labelled.where(~held)))
     if not model.scores:
@@ -71,8 +75,7 @@ def _log_odds(labelled: DataFrame) -> dict[str, float]:
     share = totals[1] / sum(totals.values())
     counts = labelled.mapInArrow(_counted, "token string, toxic long, held long")
     counts = checkpoint(counts.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("held").alias("held")))
-    support = max(3, (counts.agg(F.sum("toxic")).first()[0] or 0) // MOST_TOKENS)
-    leaning = counts.where((F.col("toxic") >= support) & (F.col("toxic") > share * F.col("held"))).toPandas()
+    leaning = counts.where((F.col("toxic") >= SUPPORT) & (F.col("toxic") > share * F.col("held"))).toPandas()
     known = {t: (a, n) for t, a, n in leaning.itertuples(index=False)}
     chance: dict[str, float] = {}
     for token in sorted(known, key=lambda t: (not t.startswith("^"), len(t))):
