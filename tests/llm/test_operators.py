@@ -114,6 +114,16 @@ def test_passages_are_found_wherever_a_fifth_of_the_words_change(spark):
     assert {(r.doc_id, r.item_id, r.n_words, r.n_changed) for r in found} == {(k, n, n, len(gone)) for k, (n, gone) in enumerate(changed)}
 
 
+def test_all_passages_of_an_item_are_given_whole(spark):
+    item = text(0, 700)
+    rows = [(1, f"{text(2000, 30)} {item} {text(3000, 300)} {text(100, 50)} {text(4000, 9)} {text(100, 50)}"), (2, f"{text(0, 20)} {text(5000, 40)} {text(60, 20)}")]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.first_word, r.item_word, r.n_words) for r in found) == [
+        (1, 30, 0, 700), (1, 1030, 100, 50), (1, 1089, 100, 50), (2, 0, 0, 20), (2, 60, 60, 20),
+    ]
+
+
 def test_segments_are_maximal():
     assert segments(np.array([3, 4, 30]), np.array([5.0, 4.0, 6.0])) == [(3, 4, 9.0), (30, 30, 6.0)]
     assert segments(np.array([0, 3]), np.array([5.0, 5.0])) == [(0, 3, 8.0)]

@@ -21,6 +21,7 @@ from tickstats.llm import texts
 MASKS = ("1101111", "111010000011", "1101000111", "1010100111")
 #: With these, the same holds for items of 8 to 11 words whose first and last word are unchanged.
 SHORT_MASKS = ("1111011", "111111", "1110001011")
+#: Words on either side of a seed that are kept at least.
 CONTEXT = 64
 SPAN = max(map(len, MASKS + SHORT_MASKS))
 LEAST_WORDS = 13
@@ -33,26 +34,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document (doc_id long, text) shares with a benchmark item (item_id long, text).
 
     A passage is a run of at least 13 words, or a whole shorter item, of which at most a fifth
-    are changed, but not the first or last; the longest one for each pair is given. Case is ignored and words are split at
+    are changed, but not the first or last; each alignment of a pair gives its longest one and
+    those beside it. Case is ignored and words are split at
     white space. Items of fewer than 8 words can't be told from common phrases and match
     nothing, as do null and empty texts. Repeated rows give the same passage once."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     items = items.mapInArrow(_items, "item_id long, words array<long>, seeds array<struct<seed:long,at:int>>")
     items = texts.checkpoint(items.withColumn("item", F.monotonically_increasing_id()))
-    seeds = items.select("item", F.inline("seeds"))
+    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
+    seeds = items.select("item", F.size("words").alias("length"), F.inline("seeds"))
     sought = docs.sparkSession.sparkContext.broadcast(texts.membership_filter(seeds, "seed"))
     short = not items.where((F.size("words") < LEAST_WORDS) & (F.size("seeds") > 0)).isEmpty()
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _regions(sought, MASKS + SHORT_MASKS if short else MASKS), "doc_id long, start int, words array<long>, seeds array<struct<seed:long,at:int>>"
+        _regions(sought, MASKS + SHORT_MASKS if short else MASKS, max(longest, CONTEXT)), "doc_id long, start int, words array<long>, seeds array<struct<seed:long,at:int>>"
     )
     regions = texts.checkpoint(found.withColumn("region", F.monotonically_increasing_id()))
     hits = regions.select("region", F.inline("seeds")).withColumnRenamed("at", "there").join(seeds, "seed")
-    hits = hits.select("region", "item", (F.col("there") - F.col("at")).alias("shift")).distinct()
-    pairs = hits.join(regions.drop("seeds").withColumnRenamed("words", "text"), "region").join(items.drop("seeds"), "item")
+    hits = hits.select("region", "item", "length", (F.col("there") - F.col("at")).alias("shift")).distinct()
+    # Of each stretch only the words beside the item go on.
+    start, aligned = F.greatest("shift", F.lit(0)), F.col("length") + F.least("shift", F.lit(0))
+    beside = hits.join(regions.drop("seeds"), "region").select(
+        "doc_id", "item", (F.col("start") + start).alias("start"), F.greatest(-F.col("shift"), F.lit(0)).alias("first"), F.slice("words", start + 1, aligned).alias("text")
+    )
     kind = "doc_id long, item_id long, first_word int, item_word int, n_words int, n_changed int"
-    passages = pairs.select("doc_id", "item_id", "start", "shift", "text", "words").mapInArrow(_overlaps, kind)
-    best = F.max_by(F.struct("first_word", "item_word", "n_words", "n_changed"), F.struct("n_words", -F.col("n_changed"), -F.col("first_word")))
-    return passages.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    pairs = beside.join(items.drop("seeds"), "item").select("doc_id", "item_id", "start", "first", "text", "words")
+    return pairs.mapInArrow(_overlaps, kind).distinct()
 
 
 def _seeds(words: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +99,9 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part["item_id"], _long_lists(found), _seed_lists(list(map(_seeds, found, masks)))], ["item_id", "words", "seeds"])
 
 
-def _regions(sought, masks: tuple[str, ...]):
-    """The stretches of documents around seeds that the benchmark may have."""
+def _regions(sought, masks: tuple[str, ...], context: int):
+    """The stretches of documents around seeds that the benchmark may have, with ``context``
+    words on either side: no less than the longest item, so each holds all that lies beside one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.slices(batches, "text"):
@@ -106,11 +113,11 @@ def _regions(sought, masks: tuple[str, ...]):
                     continue
                 hit = hit[np.argsort(places[hit], kind="stable")]
                 # Hits near each other share a stretch, which is cut before it grows long.
-                for group in np.split(hit, np.flatnonzero(np.diff(places[hit] // CONTEXT)) + 1):
-                    start = max(0, places[group[0]] - 2 * CONTEXT)
+                for group in np.split(hit, np.flatnonzero(np.diff(places[hit] // context)) + 1):
+                    start = max(0, places[group[0]] - context)
                     rows.append(row)
                     starts.append(start)
-                    stretches.append(words[start : places[group[-1]] + SPAN + 2 * CONTEXT])
+                    stretches.append(words[start : places[group[-1]] + SPAN + context])
                     lists.append((seeds[group], places[group] - start))
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), _long_lists(stretches), _seed_lists(lists)],
@@ -125,29 +132,36 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for r in batch.to_pylist():
-            text, item, shift = np.array(r["text"]), np.array(r["words"]), r["shift"]
-            first, last = max(0, -shift), min(len(item), len(text) - shift)
-            same = text[first + shift : last + shift] == item[first:last]
-            start, end = longest_run(same)
-            if end - start >= min(LEAST_WORDS, len(item)):
-                out.append((r["doc_id"], r["item_id"], r["start"] + first + shift + start, first + start, end - start, int((~same[start:end]).sum())))
+            text, item, first = np.array(r["text"]), np.array(r["words"]), r["first"]
+            same = text == item[first : first + len(text)]
+            for start, end in runs(same, min(LEAST_WORDS, len(item))):
+                out.append((r["doc_id"], r["item_id"], r["start"] + start, first + start, end - start, int((~same[start:end]).sum())))
         columns = list(zip(*out)) or [[]] * len(names)
         kinds = [pa.int64()] * 2 + [pa.int32()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
+def runs(same: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """The longest run of at least ``least`` words, and in the same way those before and after it."""
+    out, parts = [], [(0, len(same))]
+    while parts:
+        low, high = parts.pop()
+        start, end = longest_run(same[low:high])
+        if end - start >= least:
+            out.append((low + start, low + end))
+            parts += [(low, low + start), (low + end, high)]
+    return sorted(out)
+
+
 def longest_run(same: np.ndarray) -> tuple[int, int]:
     """The longest stretch that begins and ends with an equal word and in which at least
     LEAST_SHARE of the words are equal."""
     lead = np.concatenate([[0.0], np.cumsum(same - LEAST_SHARE)])
+    equal = np.flatnonzero(same)
     best = (0, 0)
-    # Stretches start where the running sum is lower than ever before.
-    for start in np.flatnonzero(np.concatenate([[True], lead[1:] < np.minimum.accumulate(lead)[:-1]])):
-        ends = np.flatnonzero(lead[start:] >= lead[start] - 1e-9)
-        if ends[-1] > best[1] - best[0]:
-            best = (int(start), int(start + ends[-1]))
-    while best[0] < best[1] and not same[best[0]]:
-        best = (best[0] + 1, best[1])
-    while best[0] < best[1] and not same[best[1] - 1]:
-        best = (best[0], best[1] - 1)
+    # Stretches start where the running sum is lower than at any earlier equal word.
+    for start in equal[lead[equal] < np.minimum.accumulate(np.concatenate([[np.inf], lead[equal]]))[:-1]]:
+        end = equal[lead[equal + 1] >= lead[start] - 1e-9][-1] + 1
+        if end - start > best[1] - best[0]:
+            best = (int(start), int(end))
     return best
