@@ -8,9 +8,17 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from tickstats.operators.ingest import as_ticks, ingest_quotes
+from tickstats.operators.messages import latest_stats_entries, stats_records
+from tickstats.operators.windows import moving_stats
+from tickstats.operators.wire import encode_stats
+from tickstats.operators.zscores import zscores, zscores_flat, zscores_from_feed
 from tickstats.plans import streams
-from tickstats.streaming.feeds import write_batch
+from tickstats.schemas import MESSAGES, QUOTE_FETCHES
 from tickstats.sources import topics
+from tickstats.sources.store import read_store
+from tickstats.streaming.feeds import append_messages, write_batch
+from tickstats.streaming.runner import read_topic_stream, run_available
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 ORDER = ("arrival_time", "topic_partition", "topic_offset")
@@ -38,13 +46,22 @@ def run_dir(spark):
     return path
 
 
+def stats(spark, topic):
+    return stats_records(spark.read.schema(MESSAGES).parquet(topic))
+
+
+def rounded(record):
+    """Sums of doubles depend on their order in the last digits."""
+    return record["symbol"], record["timestamp"], [(e["window"], round(e["avg_price"], 9), e["std_price"] and round(e["std_price"], 9)) for e in record["stats"]]
+
+
 def test_lateness_is_judged_per_window(spark):
     # One symbol, five arrival minutes; the fourth brings two late ticks.
     rows = [(1, "A", 5, 10, 0), (2, "A", 45, 20, 0), (3, "A", 46, 20, 1), (4, "A", 47, 20, 2), (5, "A", 6, 1000, 3), (6, "A", 31, 20, 3)]
     run = run_dir(spark)
     topics.replay_segments(spark, feed(spark, rows), f"{run}/topic", "arrival_time", 60, ORDER, settle=True)
     streams.run_moving_stats_stream(spark, f"{run}/topic", f"{run}/out", f"{run}/cp", state_partitions=1)
-    out = spark.read.parquet(f"{run}/out").filter(F.col("symbol") == "A").select("timestamp", F.inline("stats")).collect()
+    out = stats(spark, f"{run}/out").filter(F.col("symbol") == "A").select("timestamp", F.inline("stats")).collect()
     got = {(r["timestamp"], r["window"]): r["avg_price"] for r in out}
 
     def at(seconds):
@@ -85,10 +102,8 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     once = run_dir(spark)
     topics.replay_segments(spark, full, f"{once}/topic", "arrival_time", 60, ORDER, settle=True)
     streams.run_moving_stats_stream(spark, f"{once}/topic", f"{once}/out", f"{once}/cp", state_partitions=1)
-    a = spark.read.parquet(f"{run}/out")
-    b = spark.read.parquet(f"{once}/out")
-    assert a.count() == b.count() > 0
-    assert a.exceptAll(b).count() == 0
+    a, b = sorted(map(rounded, stats(spark, f"{run}/out").collect())), sorted(map(rounded, stats(spark, f"{once}/out").collect()))
+    assert a == b and len(a) > 0
 
 
 def test_second_prices_stream_judges_the_truncated_second(spark):
@@ -110,7 +125,7 @@ def test_equal_prices_have_no_deviation(spark):
     run = run_dir(spark)
     topics.replay_segments(spark, feed(spark, rows), f"{run}/topic", "arrival_time", 60, ORDER)
     streams.run_moving_stats_stream(spark, f"{run}/topic", f"{run}/out", f"{run}/cp", state_partitions=1)
-    out = spark.read.parquet(f"{run}/out").filter(F.col("symbol") == "A").select(F.inline("stats")).collect()
+    out = stats(spark, f"{run}/out").filter(F.col("symbol") == "A").select(F.inline("stats")).collect()
     assert out and {(r["avg_price"], r["std_price"]) for r in out} == {(0.1, 0.0)}
 
 
@@ -135,6 +150,137 @@ def test_zscores_stream_counts_each_tick_once(spark):
     assert [(r["window"], r["zscore_price"]) for r in out] == [("30s", 10.0)]
 
 
+def test_a_tick_just_past_the_limit_is_late(spark):
+    # The first minute reaches 50.0004 s, so the limit is 40.0004 s.
+    rows = [(1, "A", 50.0004, 1, 0), (2, "A", 40.0003, 2, 1), (3, "A", 40.0004, 3, 1), (4, "A", 40.0005, 4, 1)]
+    run = run_dir(spark)
+    topics.replay_segments(spark, feed(spark, rows), f"{run}/topic", "arrival_time", 60, ORDER)
+    streams.run_time_to_move_stream(spark, f"{run}/topic", f"{run}/out", f"{run}/cp", state_partitions=2)
+    assert {r["tick_id"] for r in spark.read.parquet(f"{run}/out").where("symbol = 'A'").collect()} == {1, 4}
+
+
+def test_state_partitions_change_no_statistics(spark):
+    rows = [(i, "AB"[i % 2], 7 * i, 100 + (i * 7) % 5, i // 20) for i in range(1, 80)]
+    run = run_dir(spark)
+    topics.replay_segments(spark, feed(spark, rows), f"{run}/topic", "arrival_time", 60, ORDER)
+    found = []
+    for n in (1, 8):
+        streams.run_moving_stats_stream(spark, f"{run}/topic", f"{run}/out{n}", f"{run}/cp{n}", state_partitions=n)
+        found.append(sorted(map(rounded, stats(spark, f"{run}/out{n}").collect())))
+    assert found[0] == found[1] and len(found[0]) > 10
+
+
+def test_the_first_of_several_copies_in_one_batch_is_forwarded(spark):
+    copies = [(i % 50, "A", 1, 5, 0) for i in range(1000)]
+    run = run_dir(spark)
+    ticks = feed(spark, copies).where("symbol = 'A'")
+    ticks.repartition(7).write.parquet(f"{run}/topic")
+    streams.run_dedup_ticks_stream(spark, f"{run}/topic", f"{run}/out", f"{run}/cp", state_partitions=4)
+    # Files are read one per micro-batch, in no order of arrival; whole in one, the first copy wins.
+    assert spark.read.parquet(f"{run}/out").count() == 50
+    ticks.repartition(7).coalesce(1).write.parquet(f"{run}/whole")
+    streams.run_dedup_ticks_stream(spark, f"{run}/whole", f"{run}/first", f"{run}/cp2", state_partitions=4)
+    assert sorted(r["topic_offset"] for r in spark.read.parquet(f"{run}/first").collect()) == list(range(50))
+
+
+def test_a_replayed_batch_adds_no_message(spark):
+    topic, rows = run_dir(spark), spark.range(20).selectExpr("CAST(id AS STRING) AS value")
+    for batch_id in (0, 1, 1, 0):
+        append_messages(rows, topic, batch_id)
+    landed = spark.read.schema(MESSAGES).parquet(topic)
+    assert landed.count() == 40
+    assert landed.select("topic_partition", "topic_offset").distinct().count() == 40
+    assert landed.groupBy("batch").agg(F.min("topic_offset").alias("a"), F.max("topic_offset").alias("b")).where("batch = 0").first()["b"] < 1 << 33
+
+
+def test_a_reader_that_starts_in_mid_log_misses_no_later_message(spark):
+    run = run_dir(spark)
+
+    def land(batch_id):
+        append_messages(spark.range(10 * batch_id, 10 * batch_id + 10, 1, 2).selectExpr("CAST(id AS STRING) AS value"), f"{run}/topic", batch_id)
+
+    def read(name, starting):
+        stream = read_topic_stream(spark, f"{run}/topic", MESSAGES, None, starting, f"{run}/{name}-start")
+        run_available(stream, f"{run}/{name}", f"{run}/{name}-cp")
+        return sorted(int(r["value"]) for r in spark.read.parquet(f"{run}/{name}").collect())
+
+    land(0)
+    land(1)
+    assert read("late", "latest") == []
+    assert read("given", {0: 1 << 33, 1: (1 << 33) + 3}) == [10, 11, 12, 13, 14, 18, 19]
+    land(2)
+    assert read("late", "latest") == list(range(20, 30))
+    land(3)
+    assert read("late", "latest") == list(range(20, 40))
+    assert read("given", {0: 1 << 33, 1: (1 << 33) + 3})[-20:] == list(range(20, 40))
+
+
+def test_zscores_stream_equals_the_batch_job(spark):
+    """A made-up feed with copies of ticks and messages, and a message that is sent again with
+    new numbers before its second closes."""
+    rows = [(i, "AB"[i % 2], 20 + i / 3, 100 + (i * 7) % 11, i // 60) for i in range(1, 240)]
+    ticks = feed(spark, rows + rows[10:60:7])
+    clean = ticks.where("symbol <> 'END'").dropDuplicates(["tick_id"])
+    records = moving_stats(clean)
+    sent = encode_stats(records).select("timestamp", "value").collect()
+    sent += [(t, v.replace('"avg_price":1', '"avg_price":2')) for t, v in sent[:4]] + sent[4:8]
+    later = END + timedelta(minutes=5)
+    ends = [(t, json.dumps({"timestamp": t.strftime("%Y-%m-%dT%H:%M:%S.000Z"), "symbol": "END", "stats": []})) for t in (END, later)]
+    messages = spark.createDataFrame([(i, 0, i, T0 if t.year < 2100 else t, v) for i, (t, v) in enumerate(sent + ends)], MESSAGES)
+    ticks = ticks.unionByName(ticks.where("symbol = 'END'").withColumns({c: F.lit(later) for c in ("event_time", "arrival_time")}))
+    run = run_dir(spark)
+    topics.replay_segments(spark, ticks, f"{run}/ticks", "arrival_time", 60, ORDER)
+    topics.replay_segments(spark, messages, f"{run}/stats", "arrival_time", 60, ORDER)
+    streams.run_zscores_stream(spark, f"{run}/ticks", f"{run}/stats", f"{run}/out", f"{run}/cp", state_partitions=3)
+    found = spark.read.parquet(f"{run}/out").where("symbol <> 'END'").select("symbol", "timestamp", F.inline("z_scores"))
+    wanted = zscores_from_feed(clean, latest_stats_entries(messages, whole_seconds=True)).select("symbol", "timestamp", F.inline("z_scores"))
+    assert scores(found) == scores(wanted) and len(scores(found)) > 5
+
+
+def scores(rows):
+    return {(r["symbol"], r["timestamp"], r["window"]): r["zscore_price"] and round(r["zscore_price"], 6) for r in rows.collect()}
+
+
+def quotes(spark):
+    """Made-up responses of a poller, every fifth without a valid price."""
+    body = F.to_json(F.struct(F.element_at(F.array(F.lit("A"), F.lit("B")), (F.col("id") % 2 + 1).cast("int")).alias("symbol"),
+                              F.when(F.col("id") % 5 == 4, "none").otherwise((100 + F.col("id") * 7 % 13).cast("string")).alias("price")))
+    fetches = spark.range(600).select(F.col("id").alias("fetch_id"), (F.lit(T0) + F.make_interval(secs=F.col("id") * 0.7)).alias("received_at"),
+                                      F.lit(200).alias("http_status"), body.alias("body"))
+    ends = spark.range(1, 3).select((-F.col("id")).alias("fetch_id"), (F.lit(END) + F.make_interval(days=F.col("id"))).alias("received_at"))
+    named = spark.createDataFrame([], QUOTE_FETCHES)
+    return named.unionByName(fetches, allowMissingColumns=True), named.unionByName(ends, allowMissingColumns=True)
+
+
+def test_the_live_chain_equals_the_batch_job_however_it_is_cut(spark):
+    fetches, ends = quotes(spark)
+    ticks = as_ticks(ingest_quotes(fetches))
+    wanted = scores(zscores_flat(ticks))
+    assert len(wanted) == 20
+    by_time = ("received_at", "fetch_id")
+
+    whole = run_dir(spark)
+    topics.replay_segments(spark, fetches.unionByName(ends), f"{whole}/fetches", "received_at", 3600, by_time)
+    streams.run_live_chain(spark, f"{whole}/fetches", f"{whole}/chain", state_partitions=2)
+    assert scores(read_store(spark, f"{whole}/chain/store")) == wanted
+    assert spark.read.parquet(f"{whole}/chain/rejects").where("fetch_id >= 0").count() == 120
+    assert spark.read.parquet(f"{whole}/chain/move_topics").count() == 2 * ticks.count()
+
+    # In three parts of several micro-batches; each job stops after each part, one of them early.
+    cut = run_dir(spark)
+    for part, (start, end) in enumerate([(0, 130), (130, 300), (300, 10**12)]):
+        seconds = F.unix_seconds("received_at") - int(T0.timestamp())
+        rows = fetches.unionByName(ends).where((seconds >= start) & (seconds < end))
+        topics.replay_segments(spark, rows, f"{cut}/fetches", "received_at", 60, by_time, mode="append" if part else "error")
+        if part == 1:
+            streams.chain_ingest(spark, f"{cut}/fetches", f"{cut}/chain")
+        else:
+            streams.run_live_chain(spark, f"{cut}/fetches", f"{cut}/chain", state_partitions=2)
+    assert scores(read_store(spark, f"{cut}/chain/store")) == wanted
+    messages = spark.read.schema(MESSAGES).parquet(f"{cut}/chain/zscores")
+    assert messages.count() == messages.select("value").distinct().count() == zscores(ticks).count()
+
+
 def test_a_batch_appears_whole_and_once(spark):
     folder = run_dir(spark)
     rows = spark.range(100).withColumn("topic", F.col("id") % 2)

@@ -148,7 +148,24 @@ def known_labels(df: DataFrame, labels=WINDOW_LABELS) -> DataFrame:
     return df.filter(F.col("window").isin(list(labels)))
 
 
-def latest_stats_entries(messages: DataFrame, labels=WINDOW_LABELS) -> DataFrame:
+def latest_stats_entries(messages: DataFrame, labels=WINDOW_LABELS, whole_seconds: bool = False) -> DataFrame:
     """Statistics entries with a known label from the latest usable message of each
-    (symbol, timestamp) record."""
-    return known_labels(stats_entries(latest_messages(usable_messages(messages, STATS_FIELD))), labels)
+    (symbol, timestamp) record. With ``whole_seconds`` timestamps are first cut to the second,
+    so messages of one second are versions of one record."""
+    usable = usable_messages(messages, STATS_FIELD)
+    if whole_seconds:
+        usable = usable.withColumn("timestamp", F.date_trunc("second", "timestamp"))
+    return known_labels(stats_entries(latest_messages(usable)), labels)
+
+
+def stats_records(messages: DataFrame) -> DataFrame:
+    """Usable statistics messages as records: symbol, timestamp, stats in the message's order."""
+    stats = F.transform(
+        "entries",
+        lambda e: F.struct(
+            F.try_variant_get(e, "$.window", "string").alias("window"),
+            F.try_variant_get(e, "$.avg_price", "double").alias("avg_price"),
+            F.try_variant_get(e, "$.std_price", "double").alias("std_price"),
+        ),
+    )
+    return usable_messages(messages, STATS_FIELD).select("symbol", "timestamp", stats.alias("stats"))

@@ -97,7 +97,7 @@ def compact_zscore_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zscores_from_stats_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second tick prices joined with the landed statistics topic and scored."""
-    entries = msg.latest_stats_entries(_stats_messages(spark, tables_dir), WINDOW_LABELS)
+    entries = msg.latest_stats_entries(_stats_messages(spark, tables_dir), WINDOW_LABELS, whole_seconds=True)
     return zs.zscores_from_feed(clean_ticks(spark, tables_dir), entries)
 
 

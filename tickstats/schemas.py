@@ -49,6 +49,10 @@ MESSAGES = T.StructType(
     ]
 )
 
+# Symbol of the ticks that only tell the time: a feed writes one per micro-batch, so the jobs
+# after it go on closing windows while no symbol trades. Their results leave it out.
+CLOCK_SYMBOL = "~clock"
+
 TABLE_SCHEMAS = {
     "ticks": TICKS,
     "quote_fetches": QUOTE_FETCHES,
@@ -72,6 +76,7 @@ ZSCORE_ENTRY = T.StructType(
 )
 
 # A clean tick as the statistics and look-ahead operators consume it.
+CLEAN_TICK_FIELDS = ("tick_id", "symbol", "price", "event_time")
 TICK = T.StructType(
     [
         T.StructField("tick_id", T.LongType()),

@@ -6,23 +6,28 @@ failure adds nothing and nothing written is rewritten."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstats.functions.shipping import ship_with_tasks
 from tickstats.operators import ingest as ing
-from tickstats.operators import messages as msg
 from tickstats.operators import store as st
 from tickstats.operators import wire
-from tickstats.operators import zscores as zs
-from tickstats.schemas import WINDOW_LABELS
+from tickstats.schemas import CLOCK_SYMBOL, WINDOW_LABELS
 from tickstats.sources import store as stored
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def write_batch(
+    df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = (), before_commit: Callable[[], None] | None = None
+) -> None:
     """Idempotent per-batch write to ``folder/batch=<id>``. The batch is written under
     ``folder/_attempts``, which readers skip, and appears by one rename once it is whole. A
-    micro-batch replayed after that is skipped; what a failed attempt left stays unseen."""
+    micro-batch replayed after that is skipped; what a failed attempt left stays unseen.
+    ``before_commit`` runs once the rows are written and before they appear."""
     folder = folder.rstrip("/")
     path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
     target, attempt = path(f"{folder}/batch={batch_id}"), path(f"{folder}/_attempts/{uuid.uuid4().hex}")
@@ -30,19 +35,47 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[s
     if fs.exists(target):
         return
     df.write.partitionBy(*partition_by).parquet(attempt.toString())
+    if before_commit is not None:
+        before_commit()
     if not fs.rename(attempt, target):
         raise OSError(f"{attempt.toString()} can't be moved to {target.toString()}")
 
 
-def ingest_batches(ticks_out: str, rejects_out: str):
+def append_messages(messages: DataFrame, topic: str, batch_id: int) -> None:
+    """Append encoded messages (value, and msg_id where they have one) to a topic folder, once
+    per micro-batch. Each gets its position: offsets rise from micro-batch to micro-batch."""
+    position = F.lit(batch_id).cast("long") * (1 << 33) + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = messages.withColumns({"topic_partition": F.spark_partition_id(), "topic_offset": position, "arrival_time": F.current_timestamp()})
+    if "msg_id" not in messages.columns:
+        placed = placed.withColumn("msg_id", F.col("topic_offset"))
+    write_batch(placed.select("msg_id", "topic_partition", "topic_offset", "arrival_time", "value"), topic, batch_id)
+
+
+def message_batches(encode: Callable[[DataFrame], DataFrame], topic: str):
+    """foreachBatch handler: append each record of a stream to a topic as a JSON message."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_messages(encode(batch), topic, batch_id)
+
+    return handle
+
+
+def ingest_batches(ticks_out: str, rejects_out: str, messages_out: str | None = None):
     """foreachBatch handler: validate a batch of poller responses once, append valid ticks
-    to the tick topic and the rest, with reasons, to the quarantine."""
+    to the tick table and the rest, with reasons, to the quarantine. With ``messages_out`` the
+    ticks also go to that topic as messages, with one tick of the clock symbol that tells
+    how far the feed has come, valid quotes or not."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ing.classify_quotes(batch).persist()
         try:
             write_batch(ing.accepted(classified), ticks_out, batch_id)
             write_batch(ing.rejected(classified), rejects_out, batch_id)
+            if messages_out is not None:
+                now = batch.agg(F.max("received_at").alias("event_time")).where("event_time IS NOT NULL")
+                clock = now.select(F.lit(-1 - batch_id).cast("long").alias("tick_id"), F.lit(CLOCK_SYMBOL).alias("symbol"), F.lit(0.0).alias("price"), "event_time")
+                ticks = ing.as_ticks(ing.accepted(classified)).select(*clock.columns).unionByName(clock)
+                append_messages(wire.encode_ticks(ticks).withColumnRenamed("tick_id", "msg_id"), messages_out, batch_id)
         finally:
             classified.unpersist()
 
@@ -75,57 +108,22 @@ def publish_move_batches(results_out: str, topics_out: str):
 
 
 def dedup_ticks_stream(ticks: DataFrame, retention: str = "24 hours") -> DataFrame:
-    """Forward each tick id once: the first row seen, with state kept for ``retention`` of
-    arrival time. Rows of one micro-batch are taken in source order, so a replay with one
-    ordered segment per micro-batch forwards the first arrival."""
-    return ticks.withWatermark("arrival_time", retention).dropDuplicatesWithinWatermark(["tick_id"])
-
-
-def zscores_stream(ticks: DataFrame, stats_messages: DataFrame, lateness: str = "10 seconds") -> DataFrame:
-    """The z-score job as a stream-stream join: each statistics record (watermarked on its
-    boundary T) is joined with the ticks of its symbol in [T, T + 1 s) (watermarked on
-    event time), and the matches are averaged per record once the watermark passes the
-    boundary second; every entry is then scored. The time-range condition lets Spark evict
-    both sides' join state by watermark. A tick delivered again counts once: its copies have
-    the same event time, so an id need not be kept beyond it."""
-    usable = ticks.filter(
-        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("event_time").isNotNull()
-    ).select("tick_id", F.col("symbol").alias("t_symbol"), "price", "event_time").withWatermark("event_time", lateness)
-    usable = usable.dropDuplicates(["tick_id", "event_time"])
-    order = zs.label_order()
-    decoded = F.filter(
-        F.transform(
-            "entries",
-            lambda e: F.struct(
-                order(F.try_variant_get(e, "$.window", "string")).alias("ord"),
-                F.try_variant_get(e, "$.window", "string").alias("window"),
-                F.try_variant_get(e, "$.avg_price", "double").alias("avg_price"),
-                F.try_variant_get(e, "$.std_price", "double").alias("std_price"),
-            ),
-        ),
-        lambda e: e["ord"].isNotNull(),
-    )
-    records = msg.usable_messages(stats_messages, msg.STATS_FIELD).select(
-        "symbol", "timestamp", "msg_id", F.array_sort(decoded).alias("entries")
-    ).filter(F.size("entries") > 0)
-    records = records.withWatermark("timestamp", lateness)
-    joined = records.join(
-        usable,
-        (F.col("symbol") == F.col("t_symbol"))
-        & (F.col("event_time") >= F.col("timestamp"))
-        & (F.col("event_time") < F.col("timestamp") + F.expr("INTERVAL 1 SECOND")),
-    )
-    per_record = joined.groupBy("symbol", "msg_id", F.window("timestamp", "1 second").alias("t")).agg(
-        F.avg("price").alias("price"), F.first("entries").alias("entries")
-    )
-    return per_record.select(
-        "symbol",
-        F.col("t.start").alias("timestamp"),
-        F.transform(
-            "entries",
-            lambda e: F.struct(
-                e["window"].alias("window"),
-                F.when(e["std_price"] != 0, (F.col("price") - e["avg_price"]) / e["std_price"]).alias("zscore_price"),
-            ),
-        ).alias("z_scores"),
-    )
+    """Forward each tick id once, its first arrival by (arrival_time, topic_partition,
+    topic_offset), with state kept for ``retention`` of arrival time. Copies within one
+    micro-batch are brought together and settled first, since Spark's streaming
+    deduplication keeps whichever of them it meets first."""
+    firsts = ticks.repartition("tick_id").mapInArrow(_first_arrivals, ticks.schema)
+    return firsts.withWatermark("arrival_time", retention).dropDuplicatesWithinWatermark(["tick_id"])
+
+
+def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first arrival of every tick id among a task's rows of one micro-batch."""
+    rows = [b for b in batches if b.num_rows]
+    if rows:
+        order = ["tick_id", "arrival_time", "topic_partition", "topic_offset"]
+        table = pa.Table.from_batches(rows).sort_by([(c, "ascending") for c in order]).combine_chunks()
+        ids = table["tick_id"].to_numpy()
+        yield from table.filter(pa.array(np.append(True, ids[1:] != ids[:-1]))).to_batches()
+
+
+ship_with_tasks(__name__)
