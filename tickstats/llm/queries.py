@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstats.llm.decontamination import contaminated
 from tickstats.llm.jaccard_join import near_duplicates
+from tickstats.llm.language_id import fit_languages, identify
 from tickstats.llm.packing import pack
 from tickstats.llm.quality import fit_quality, score_quality
 from tickstats.llm.sharding import shard
@@ -91,3 +92,11 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of a benchmark item in a training document."""
     return contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those whose language is known."""
+    docs = table(spark, tables_dir, "documents")
+    held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    found = identify(docs.select("doc_id", "text"), fit_languages(docs.where(~held))).select("row.doc_id", "lang_pred", "score")
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")
