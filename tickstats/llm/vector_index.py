@@ -50,7 +50,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, codes: int | None = No
     grid = _Grid.fitted([np.array(r["v"]) for r in chosen.select("v").toLocalIterator()], codes, cosine, recall)
     given = vectors.sparkSession.sparkContext.broadcast(grid)
 
-    kind = "cell int, seeks boolean, node long, copies long, v array<double>"
+    kind = "cell int, seeks boolean, node long, copies long, v array<double>, home int, visits array<int>"
     placed = nodes.select("node", "copies", "v").mapInArrow(_placed(given), kind)
     sizes = placed.groupBy("cell", "seeks").agg(F.count("*").alias("n"))
     blocks = sizes.groupBy("cell").pivot("seeks", [False, True]).agg(F.ceil(F.max("n") / BLOCK).cast("int"))
@@ -59,7 +59,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, codes: int | None = No
     # Each block of a cell's vectors meets each block of those that seek there, once.
     own = F.pmod(F.xxhash64("node"), F.when(F.col("seeks"), F.col("seeking")).otherwise(F.col("held"))).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.when(F.col("seeks"), F.col("held")).otherwise(F.col("seeking")) - 1))
-    dealt = dealt.select("cell", "seeks", "node", "copies", "v", own.alias("own"), other.alias("other"))
+    dealt = dealt.select("cell", "seeks", "node", "copies", "v", "home", "visits", own.alias("own"), other.alias("other"))
     dealt = dealt.withColumn("a", F.when(F.col("seeks"), F.col("other")).otherwise(F.col("own")))
     dealt = dealt.withColumn("b", F.when(F.col("seeks"), F.col("own")).otherwise(F.col("other"))).drop("own", "other")
     found = checkpoint(dealt.groupBy("cell", "a", "b").applyInArrow(_compared(cosine), "a long, b long, links long"))
@@ -153,7 +153,7 @@ def _codebook(points: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
 
 
 def _placed(given):
-    """Each vector in its own cell, and once more for every cell that it seeks."""
+    """Each vector in its own cell, with the cells that it seeks, and once more for each of those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grid = given.value
@@ -173,17 +173,21 @@ def _placed(given):
                 seeks = np.ones(len(row), bool)
                 seeks[np.cumsum([0, *(len(c) for c in cells[:-1])])] = False
                 taken = batch.take(pa.array(row))
+                home = pa.array([x[0] for x in cells for _ in x], pa.int32())
+                visits = pa.array([x[1:] if k == 0 else None for x in cells for k in range(len(x))], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([c for x in cells for c in x], pa.int32()), pa.array(seeks), taken["node"], taken["copies"], taken["v"]],
-                    ["cell", "seeks", "node", "copies", "v"],
+                    [pa.array([c for x in cells for c in x], pa.int32()), pa.array(seeks), taken["node"], taken["copies"], taken["v"], home, visits],
+                    ["cell", "seeks", "node", "copies", "v", "home", "visits"],
                 )
 
     return run
 
 
 def _compared(cosine: float):
-    """For one block of held and one of seeking vectors: (seeker, null, links) with the number
-    of rows linked with, and (a, b, 0) edges that join what the block links, as few as that takes."""
+    """For one block of held and one of seeking vectors: (a, a, links) with the number of rows
+    that a vector is linked with, and (a, b, 0) edges that join what the block links, as few as
+    that takes. Two vectors that seek each other's cells meet twice, and each counts the link as
+    the seeker; where only one seeks, it counts for both."""
 
     def run(table):
         seeks = table["seeks"].to_numpy()
@@ -191,7 +195,11 @@ def _compared(cosine: float):
         values = _unit(_matrix(pa.concat_arrays(table["v"].chunks)))
         near = values[seeks] @ values[~seeks].T >= cosine
         near &= node[seeks][:, None] != node[~seeks][None]
-        links = near @ copies[~seeks]
+        links = np.zeros(len(seeks), np.int64)
+        links[seeks] = near @ copies[~seeks]
+        homes, home = np.unique(table["home"].to_numpy()[seeks], return_inverse=True)
+        mutual = np.array([np.isin(homes, v) for v in table["visits"].filter(pa.array(~seeks)).to_pylist()])
+        links[~seeks] = (near & ~mutual[:, home].T).T @ copies[seeks]
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
         near = near[np.ix_(rows, columns)]
         label = np.arange(len(columns))
@@ -206,8 +214,8 @@ def _compared(cosine: float):
         ends = held[of_row] if len(rows) else seeking
         linked = links > 0
         return pa.table({
-            "a": pa.array(np.concatenate([node[seeks][linked], seeking, held]), pa.int64()),
-            "b": pa.array(np.concatenate([node[seeks][linked], ends, roots]), pa.int64()),
+            "a": pa.array(np.concatenate([node[linked], seeking, held]), pa.int64()),
+            "b": pa.array(np.concatenate([node[linked], ends, roots]), pa.int64()),
             "links": pa.array(np.concatenate([links[linked], np.zeros(len(seeking) + len(held), np.int64)]), pa.int64()),
         })
 
