@@ -14,10 +14,12 @@ from tickstats.llm.archive import derived_records, digest
 from tickstats.llm.decontamination import contaminated
 from tickstats.llm.jaccard_join import _sketch, near_duplicates
 from tickstats.llm.packing import arranged, pack
+from tickstats.llm.quality import fit_quality, score_quality
 from tickstats.llm.sharding import planned, ring, shard
+from tickstats.llm.texts import sampled
 from tickstats.llm.token_counts import token_counts
 from tickstats.llm.tool_calls import linked_calls
-from tickstats.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, segments
+from tickstats.llm.toxicity import NEAR, ToxicityModel, first_places, fit_toxicity, score_toxicity, segments
 from tickstats.llm.vector_index import near_vectors
 
 DOCS = "doc_id long, text string, score double, row string, label int"
@@ -130,22 +132,54 @@ def test_segments_are_maximal():
     assert segments(np.array([], int), np.array([])) == []
 
 
-def test_repeated_words_count_once_in_each_segment():
+def test_segments_are_those_of_trying_all():
+    """A word that comes again within NEAR words costs as much as a neutral one."""
+
     def best(low, high):
-        scored = [(0.0, 0, 0)]
-        for i in range(low, high):
-            for j in range(i, high):
-                known = {word[k]: value[word[k]] for k in range(i, j + 1) if word[k] < 4}
-                scored.append((sum(known.values()) - (j + 1 - i - len(known)), -j, i))
-        score, last, first = max(scored)
-        return [*best(low, first), (first, -last, score), *best(1 - last, high)] if score > 0 else []
-
-    value, rng = np.array([1.375, 2.125, 3.5, 5.25]), np.random.default_rng(5)
+        scored = [(0.0, 0, 0), *((sum(score[i : j + 1]), -j, i) for i in range(low, high) for j in range(i, high))]
+        total, last, first = max(scored)
+        return [*best(low, first), (first, -last, total), *best(1 - last, high)] if total > 0 else []
+
+    value, rng = np.array([1.375, 2.125, 3.5, 5.25, 7.0]), np.random.default_rng(5)
     for _ in range(200):
-        word = rng.integers(0, 12, 30)
-        places = np.flatnonzero(word < 4)
-        found = segments(places, value[word[places]], word[places])
-        assert found == best(0, 30)
+        word = rng.integers(0, 25, 60)
+        near = [w in word[max(0, k - NEAR) : k] for k, w in enumerate(word)]
+        score = [-1.0 if w > 4 or again else float(value[w]) for w, again in zip(word, near)]
+        places = np.flatnonzero(word < 5)
+        places = places[first_places(places, word[places], np.zeros(len(places), int))]
+        assert segments(places, value[word[places]]) == best(0, 60)
+
+
+def test_a_long_text_of_one_toxic_word_takes_no_time(spark):
+    # Words and scores made up for the test.
+    words = np.tile([0, 1], 50_000)
+    assert len(first_places(np.arange(100_000), words, words * 0)) == 100_000
+    rising = segments(np.arange(0, 300_000, 3), np.where(np.arange(100_000) % 2, 2.25, 1.5))
+    assert len(rising) == 100_000
+    model = ToxicityModel({"bad": 4.0}, cut=8.0)
+    row = score_toxicity(spark.createDataFrame([("bad " * 1_000_000,)], "text string"), model).first()
+    assert [tuple(p) for p in row.passages] == [(0, 0, 4.0)]
+
+
+def test_few_toxic_labels_make_no_text_toxic(spark):
+    rows = [("bad words", 1), ("good words", 0), ("more good words", 0)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    texts = spark.createDataFrame([(None,), ("",), ("bad words",)], "text string")
+    assert {r.score for r in score_toxicity(texts, model).collect()} == {0.0}
+
+
+def test_quality_is_learned_from_few_labels_too(spark):
+    for labels in ([1, 0], [0, 1, 1, 1, 1, 1], [1, 1, 1], []):
+        rows = [(k, f"{'fine' if y else 'POOR!!'} text {k}", y) for k, y in enumerate(labels)]
+        docs = spark.createDataFrame([*rows, (None, None, None)], "row int, text string, label int")
+        scores = {r.row.label: r.score for r in score_quality(docs, fit_quality(docs)).collect()}
+        assert all(0 <= x <= 1 for x in scores.values())
+        assert scores[1] > scores[0] if len(set(labels)) == 2 else set(scores.values()) == {0.5}
+
+
+def test_copies_of_a_text_are_sampled_one_by_one(spark):
+    rows = spark.range(4000).selectExpr("id", "IF(id % 2 = 0, 'same good text', concat('POOR!! text ', id)) AS text", "cast(id % 2 = 0 AS int) AS label")
+    assert 300 < sampled(rows, 1000).where("label = 1").count() < 700
 
 
 def test_toxic_passages_are_found_after_single_toxic_words(spark):
@@ -184,14 +218,29 @@ def test_archive_records_refer_to_their_source(spark):
     assert about.refers_to == plain.refers_to == "<urn:1>" and len(empty) == 2 and empty[1].block == ""
 
 
+def test_archive_records_of_broken_pages(spark):
+    """Made-up pages of a megabyte whose tags, comments and quotes never end."""
+    parts = ["<a ", "<script ", "<!--", '<a href="', "<title>", "<", "&#99999"]
+    pages = [(part * (1_000_000 // len(part)), None) for part in parts] + [("&#" + "9" * 5000 + "; <p>x", "sha1:KNOWN")]
+    rows = [(f"<urn:{k}>", "http://h/", None, None, page, known) for k, (page, known) in enumerate(pages)]
+    source = spark.createDataFrame(rows, "record_id string, target_uri string, date string, http_header string, text string, payload_digest string")
+    found = {(r.refers_to, r.record_type): r for r in derived_records(source).collect()}
+    assert len(found) == 16 and found["<urn:0>", "conversion"].block.startswith("<a <a")
+    assert found["<urn:7>", "conversion"].block == "\ufffd\nx"
+    assert found["<urn:7>", "metadata"].source_digest == "sha1:KNOWN"
+
+
+SCHEMAS = {"f": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}, "n": {"type": "integer"}}}}
+CALLS = "conv_id long, call_id string, name string, arguments string, needs array<string>"
+RESULTS = "conv_id long, call_id string, content string"
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Calls made up for the test.
     calls = [(1, "a", "f", '{"q": "x"}', []), (1, "b", "f", '{"q": "y", "z": 1}', ["a"]), (1, "c", "g", "{}", ["b"]), (1, "d", "f", "{", None),
              (2, "a", "f", '{"q": 1}', ["b"]), (2, "b", "f", '{"q": "x"}', ["a"]), (3, "a", "f", '{"q": "x"}', ["gone"]), (None, "a", "f", "{}", [])]
-    calls = spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string, needs array<string>")
-    results = spark.createDataFrame([(1, "a", "r"), (1, "a", "s"), (1, "b", "r")], "conv_id long, call_id string, content string")
-    schemas = {"f": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}}
-    found = {(r.conv_id, r.call_id): r for r in linked_calls(calls, results, schemas).collect()}
+    results = spark.createDataFrame([(1, "a", "r"), (1, "a", "s"), (1, "b", "r")], RESULTS)
+    found = {(r.conv_id, r.call_id): r for r in linked_calls(spark.createDataFrame(calls, CALLS), results, SCHEMAS).collect()}
     assert {k: (r.level, r.problem) for k, r in found.items()} == {
         (1, "a"): (0, None), (1, "b"): (1, None), (1, "c"): (2, "unknown tool"), (1, "d"): (0, "not JSON"),
         (2, "a"): (None, "arguments.q: not of type string"), (2, "b"): (None, "circle"), (3, "a"): (0, "missing need"),
@@ -199,6 +248,43 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found[1, "a"].line == '{"arguments":{"q":"x"},"id":"a","name":"f","result":"r"}'
 
 
+def test_odd_tool_calls_are_reported_and_none_is_lost(spark):
+    # Calls made up for the test, some of them deliberately broken.
+    odd = ['{"q": "x", "n": 1e999}', '{"q": "x", "m": 1e999}', r'{"q": "\ud800"}', '{"q": "x", "n": 1.5}', '{"q": "x", "n": 2.0}', "[" * 100_000, None]
+    calls = [(1, f"c{k}", "f", text, []) for k, text in enumerate(odd)]
+    calls += [(2, "a", "f", '{"q": "x"}', []), (2, "a", "f", '{"q": "y"}', []), (2, "b", "f", '{"q": "x"}', []), (2, "b", "f", '{"q": "x"}', [])]
+    results = [(2, "b", None), (2, "b", "r"), (2, "z", "s"), (2, "z", "t"), (3, "a", None), (None, "a", "r")]
+    found = linked_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), SCHEMAS).collect()
+    assert sorted((r.conv_id, r.call_id, r.problem or "") for r in found) == [
+        (1, "c0", "not JSON"), (1, "c1", "not JSON"), (1, "c2", "not JSON"), (1, "c3", "arguments.n: not of type integer"), (1, "c4", "no result"),
+        (1, "c5", "not JSON"), (1, "c6", "not JSON"), (2, "a", "repeated identifier"), (2, "a", "repeated identifier"), (2, "b", ""),
+        (2, "z", "no call"), (2, "z", "no call"), (3, "a", "no call"),
+    ]
+    assert [json.loads(r.line)["result"] for r in found if r.call_id == "b"] == ["r"]
+
+
+def test_a_chain_of_calls_may_run_through_its_conversation(spark):
+    calls = spark.range(3000).selectExpr("id % 2 AS conv_id", "concat('c', id) AS call_id", "'f' AS name", "'{\"q\": \"x\"}' AS arguments", "array(concat('c', id - 2)) AS needs")
+    calls = calls.withColumn("needs", F.when(F.substring("call_id", 2, 9).cast("int") < 2, F.array().cast("array<string>")).otherwise(F.col("needs")))
+    found = linked_calls(calls, spark.createDataFrame([], RESULTS), SCHEMAS).collect()
+    assert len(found) == 3000 and all(r.level == int(r.call_id[1:]) // 2 for r in found)
+
+
+def test_both_ends_of_a_link_count_it(spark):
+    """Pairs of made-up vectors at about the least cosine, which need not seek each other's cells."""
+    random = np.random.default_rng(1)
+    one, other = (v / np.linalg.norm(v, axis=1)[:, None] for v in random.normal(size=(2, 1500, 16)))
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other = 0.905 * one + np.sqrt(1 - 0.905**2) * other / np.linalg.norm(other, axis=1)[:, None]
+    both = np.concatenate([one, other])
+    found = near_vectors(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(both)], "vec_id long, embedding array<double>")).collect()
+    wanted = (both @ both.T >= 0.9).sum(axis=1) - 1
+    exact = sum(r.n_links == wanted[r.vec_id] for r in found)
+    assert exact >= 0.97 * len(found)
+    size = {c: sum(r.component_id == c for r in found) for c in {r.component_id for r in found}}
+    assert all((r.n_links > 0) == (size[r.component_id] > 1) for r in found)
+
+
 def test_sketches_never_differ_more_than_the_sets():
     """Random hashes; the longer sketch is folded to the length of the shorter."""
     rng = np.random.default_rng(3)

@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.llm.texts import PRIME, bounds_of, hashed, mixed, slices, words
+from tickstats.llm.texts import PRIME, bounds_of, hashed, mixed, sampled, slices, text_place, text_slices, words
 
 FEATURE_BITS = 18
 LONGEST = 3
+SLICE_BYTES = 2 << 20
 SHAPES = ((r"\p{Lu}+", "X"), (r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}]+", "x"), (r"\p{N}+", "9"))
 
 
@@ -32,37 +33,39 @@ class QualityModel:
 
 def fit_quality(labelled: DataFrame, max_rows: int = 10_000) -> QualityModel:
     """A model from rows of (text, label): 1 good, 0 poor, others ignored. About ``max_rows``
-    texts are used, chosen by a hash of the text, so the fit has the same cost on any corpus.
-    Without rows of both labels every text scores one half."""
-    labelled = labelled.where("label IN (0, 1)").select(F.col("text").cast("string"), F.col("label").cast("int"))
-    share = min(1.0, max_rows / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64(F.lit("fit"), "text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    table = chosen.mapInArrow(_described, "label int, features array<int>").toArrow().combine_chunks()
+    texts are used, chosen by a hash of the row, so the fit has the same cost on any corpus.
+    A fifth of each label's texts turns margins into chances; if a label has fewer than five,
+    all texts do. Without rows of both labels every text scores one half."""
+    table = sampled(labelled.where("label IN (0, 1)"), max_rows).mapInArrow(_described, "label int, features array<int>").toArrow().combine_chunks()
     label = table["label"].to_numpy() * 2 - 1
     if len(set(label.tolist())) < 2:
         return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), shift=0.0)
     lists = pa.concat_arrays(table["features"].chunks) if table["features"].num_chunks != 1 else table["features"].chunk(0)
     rows = [lists[k].values.to_numpy() for k in range(len(lists))]
-    tune = np.arange(len(rows)) % 5 == 0
+    turn = np.where(label > 0, np.cumsum(label > 0), np.cumsum(label < 0))
+    tune = turn % 5 == 0
     ratio = _log_ratio([r for r, t in zip(rows, tune) if not t], label[~tune])
     weights = ratio * hinge_fit([r for r, t in zip(rows, tune) if not t], label[~tune], ratio)
     margin = np.array([weights[r].sum() / np.sqrt(max(len(r), 1)) for r in rows])
+    if len(set(label[tune].tolist())) < 2:
+        tune = np.ones(len(rows), bool)
     return QualityModel(weights.astype(np.float32), *_sigmoid(margin[tune], label[tune] > 0))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """(row, score) for every row of ``docs``; row holds its columns. ``score`` is 0 to 1, the
     chance that the column text is good. Null and empty texts have no features."""
-    given = docs.sparkSession.sparkContext.broadcast(model)
+    given = docs.sparkSession.sparkContext.broadcast((model.weights, model.slope, model.shift))
+    place = text_place(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = given.value
-        for part in slices(batches, "text"):
-            margin = np.array([model.weights[f].sum() / np.sqrt(max(len(f), 1)) for f in features(part["text"])], float)
-            score = 1 / (1 + np.exp(-np.clip(model.slope * margin + model.shift, -50, 50)))
-            yield pa.RecordBatch.from_arrays([part["row"], pa.array(score)], ["row", "score"])
+        weights, slope, shift = given.value
+        for rows, texts in text_slices(batches, place, SLICE_BYTES):
+            margin = np.array([weights[f].sum() / np.sqrt(max(len(f), 1)) for f in features(texts)], float)
+            score = 1 / (1 + np.exp(-np.clip(slope * margin + shift, -50, 50)))
+            yield pa.RecordBatch.from_arrays([rows, pa.array(score)], ["row", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string"))
+    rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
 
 
@@ -123,7 +126,7 @@ def _sigmoid(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SLICE_BYTES):
         found = list(features(part["text"]))
         lists = pa.ListArray.from_arrays(bounds_of(found), np.concatenate(found))
         yield pa.RecordBatch.from_arrays([part["label"], lists], ["label", "features"])

@@ -35,12 +35,12 @@ def held_out():
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(text, label) of the documents that a fit may learn from. Labels are narrow and texts
+    """(doc_id, text, label) of the documents that a fit may learn from. Labels are narrow and texts
     long, so up to BROADCAST_ROWS labels are sent to the texts; more are joined by a shuffle."""
     known = labels.where(~held_out()).select("doc_id", F.col(label).alias("label"))
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "label")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

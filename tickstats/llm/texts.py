@@ -54,6 +54,29 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.take(pa.array(np.arange(start, end)))
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], place: int, limit: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """(rows, texts) in slices of about ``limit`` bytes of text, from batches whose column row
+    holds the text as its field number ``place``, so that no text is sent twice."""
+    for batch in batches:
+        rows = batch["row"]
+        texts = pa.RecordBatch.from_arrays([pc.struct_field(rows, [place]).cast(pa.string()), pa.array(np.arange(len(rows)))], ["text", "k"])
+        for part in slices(iter([texts]), "text", limit):
+            yield rows.slice(part["k"][0].as_py(), part.num_rows), part["text"]
+        pa.default_memory_pool().release_unused()
+
+
+def sampled(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows of (text, label), or all if they are fewer, chosen by a hash of all
+    columns: with an identifier among them, copies of a text are chosen one by one."""
+    share = min(1.0, max_rows / max(labelled.count(), 1))
+    chosen = labelled.where(F.pmod(F.xxhash64(F.lit("fit"), *labelled.columns), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return chosen.select(F.col("text").cast("string"), F.col("label").cast("int"))
+
+
+def text_place(docs: DataFrame) -> int:
+    return [c.lower() for c in docs.columns].index("text")
+
+
 def words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(codes, bounds, vocabulary): text i has the words vocabulary[codes[bounds[i]:bounds[i + 1]]].
     Words are the longest runs without ASCII white space; A-Z are lower-cased if asked."""

@@ -8,7 +8,6 @@ which makes segments of texts of any length comparable."""
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,13 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.llm.texts import checkpoint, slices, words
+from tickstats.llm.texts import checkpoint, sampled, slices, text_place, text_slices, words
 
 STEMS = range(3, 8)
 PRIOR = 2.0
 MOST_CERTAIN = 0.99
-#: What a word without toxic leaning costs a segment.
+#: What a word without toxic leaning costs a segment, and so does one that already stood among
+#: the last NEAR words. After more words than that, what lies between outweighs it.
 STEP = 1.0
+NEAR = 20
+SLICE_BYTES = 2 << 20
 #: Toxic texts that a word or stem must stand in to count.
 SUPPORT = 3
 EDGES = ".,;:!?\"'()[]{}<>*_-#$%&|~`"
@@ -36,22 +38,21 @@ class ToxicityModel:
     scores: dict[str, float]
     decay: float = 1.0
     rate: float = 1.0
-    cut: float = 0.0
+    cut: float = np.inf
 
 
 def fit_toxicity(labelled: DataFrame, max_rows: int = 100_000) -> ToxicityModel:
     """A model from rows of (text, label): 1 toxic, 0 clean, others ignored. About ``max_rows``
-    texts are used, chosen by a hash of the text, which bounds the model on any corpus; more
+    texts are used, chosen by a hash of the row, which bounds the model on any corpus; more
     rows teach it rarer words and need more of the driver's memory. It is calibrated on
     a quarter of the texts, told apart by a hash so that copies stay together, with counts of
-    the others; then all are counted. Without rows of both labels no text is toxic."""
-    labelled = labelled.where("label IN (0, 1)").select(F.col("text").cast("string"), F.col("label").cast("int"))
-    share = min(1.0, max_rows / max(labelled.count(), 1))
-    labelled = labelled.where(F.pmod(F.xxhash64(F.lit("fit"), "text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    the others; then all are counted. Without rows of both labels, or without a word that leans
+    to toxic texts, no text is toxic."""
+    labelled = sampled(labelled.where("label IN (0, 1)"), max_rows)
     held = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     model = ToxicityModel(_log_odds(labelled.where(~held)))
     if not model.scores:
-        return ToxicityModel(_log_odds(labelled), cut=0.0 if labelled.where("label = 1").count() else np.inf)
+        return ToxicityModel({})
 
     found = checkpoint(score_toxicity(labelled.where(held), model).select("row.label", "n_words", "passages"))
     tail = found.where("label = 0").agg(
@@ -61,7 +62,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 100_000) -> ToxicityModel:
     model.decay = (tail["n"] + 1) / ((tail["score"] or 0.0) + 1) if tail["n"] else 1.0
     model.rate = ((tail["n"] or 0) + 1) / ((tail["words"] or 0) + 1)
     rarity = F.round(_rarity(model) * 4) / 4
-    seen = found.select(rarity.alias("x"), "label").groupBy("x").pivot("label", [0, 1]).count().fillna(0).toPandas()
+    seen = found.where(F.size("passages") > 0).select(rarity.alias("x"), "label").groupBy("x").pivot("label", [0, 1]).count().fillna(0).toPandas()
     model.cut = _best_cut(seen.sort_values("x"))
     model.scores = _log_odds(labelled)
     return model
@@ -97,26 +98,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(row, n_words, passages, score) for every row of ``docs``; row holds its columns.
 
     ``passages`` are the maximal segments of the column text: first and last word, counted
-    from 0, and score. ``score`` is 0 to 1; from 0.5 the text is toxic. Null and empty texts
-    have no passages and score near 0. A word counts once in each segment."""
+    from 0, and score. ``score`` is 0 to 1; from 0.5 the text is toxic. Texts without passages,
+    null and empty ones among them, score 0. A word that comes again within NEAR words is no
+    new evidence."""
+    place = text_place(docs)
     given = docs.sparkSession.sparkContext.broadcast(model.scores)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            codes, bounds, vocabulary = words(part["text"])
-            scores = given.value
+        scores = given.value
+        for rows, texts in text_slices(batches, place, SLICE_BYTES):
+            codes, bounds, vocabulary = words(texts)
             of_word = np.array([scores.get(w) or _of_kin(scores, w, 0.0) for w in _bare(vocabulary).to_numpy(zero_copy_only=False).tolist()])
-            values = of_word[codes] if len(codes) else np.zeros(0)
-            hits = np.flatnonzero(values)
+            hits = np.flatnonzero(of_word[codes]) if len(codes) else np.zeros(0, np.int64)
+            hits = hits[first_places(hits, codes[hits], np.searchsorted(bounds, hits, side="right"))]
             cuts = np.searchsorted(hits, bounds)
-            found = [segments(hits[a:b] - start, values[hits[a:b]], codes[hits[a:b]]) for a, b, start in zip(cuts[:-1], cuts[1:], bounds[:-1])]
+            found = [segments(hits[a:b] - start, of_word[codes[hits[a:b]]]) for a, b, start in zip(cuts[:-1], cuts[1:], bounds[:-1])]
             passages = [[{"first_word": a, "last_word": b, "score": s} for a, b, s in x] for x in found]
             kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([part["row"], pa.array(np.diff(bounds), pa.int64()), pa.array(passages, kind)], ["row", "n_words", "passages"])
+            yield pa.RecordBatch.from_arrays([rows, pa.array(np.diff(bounds), pa.int64()), pa.array(passages, kind)], ["row", "n_words", "passages"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string"))
+    rows = docs.select(F.struct("*").alias("row"))
     scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_words long, passages {PASSAGES}")
-    return scored.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(float(model.cut)) - _rarity(model))))
+    chance = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(float(model.cut)) - _rarity(model)))
+    return scored.withColumn("score", F.when(F.size("passages") > 0, chance).otherwise(0.0))
 
 
 def _rarity(model: ToxicityModel):
@@ -128,6 +132,8 @@ def _rarity(model: ToxicityModel):
 
 def _best_cut(seen) -> float:
     """The middle of the range of cuts with the fewest errors."""
+    if seen.empty:
+        return np.inf
     x, clean, toxic = (seen[c].to_numpy(float) for c in ("x", "0", "1"))
     wrong = np.concatenate([[clean.sum()], clean.sum() - np.cumsum(clean) + np.cumsum(toxic)])
     edges = np.concatenate([[x[0] - 1], x, [x[-1] + 1]])
@@ -135,60 +141,40 @@ def _best_cut(seen) -> float:
     return float((edges[best[0]] + edges[best[-1] + 1]) / 2)
 
 
-def segments(places: np.ndarray, values: np.ndarray, codes: np.ndarray | None = None) -> list[tuple[int, int, float]]:
+def first_places(places: np.ndarray, codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Which of the words at rising ``places`` don't come again within NEAR words of their text."""
+    order = np.lexsort((places, codes))
+    place, code, text = places[order], codes[order], texts[order]
+    again = np.append(False, (code[1:] == code[:-1]) & (text[1:] == text[:-1]) & (place[1:] - place[:-1] <= NEAR))[: len(place)]
+    first = np.ones(len(places), bool)
+    first[order[again]] = False
+    return first
+
+
+def segments(places: np.ndarray, values: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal segments of a text whose words at ``places`` score ``values`` and all
-    others -STEP: the best segment, and in the same way those before and after it. A word
-    that comes again in a segment (equal ``codes``) is no new evidence there and costs STEP."""
-    place, value = places.tolist(), values.tolist()
-    code = list(range(len(place))) if codes is None else codes.tolist()
-    out, parts = [], [(0, len(place))]
-    while parts:
-        begin, end = parts.pop()
-        while begin < end:
-            score, first, last, stop = _best_segment(place, value, code, begin, end)
-            out.append((place[first], place[last], score))
-            parts += [(begin, first), (last + 1, stop)]
-            begin = stop
-    return sorted(out)
-
-
-def _best_segment(place: list[int], value: list[float], code: list[int], begin: int, end: int) -> tuple[float, int, int, int]:
-    """(score, first, last, stop): the best segment from ``begin`` up to ``stop``, which no
-    better segment crosses."""
-    # Starts that may still lead to the best segment, and how much more each scores than the
-    # next. One that scores no more than a later start never will, as it holds more words.
-    starts: list[int] = []
-    leads: list[float] = []
-    total, best, seen = 0.0, (0.0, begin, begin), {}
-
-    def lower(k: int, cost: float) -> float:
-        """Take ``cost`` from the first k + 1 starts; returns the change of the first one's score."""
-        change = -cost
-        leads[k] -= cost
-        while leads[k] <= 0:
-            rest = leads.pop(k)
-            starts.pop(k)
-            if k == 0:
-                return change - rest
-            k -= 1
-            leads[k] += rest
-        return change
-
-    for j in range(begin, end):
-        if j > begin:
-            total += lower(len(starts) - 1, STEP * (place[j] - place[j - 1] - 1))
-            if not starts:
-                return *best, j
-        starts.append(j)
-        leads.append(value[j])
-        total += value[j]
-        again = bisect_right(starts, seen.get(code[j], -1)) - 1
-        if again >= 0:
-            total += lower(again, value[j] + STEP)
-        seen[code[j]] = j
-        if total > best[0]:
-            best = (total, starts[0], j)
-    return *best, end
+    others -STEP, in one pass: the best segment, and in the same way those before and after it.
+
+    Each candidate knows the text's total before it and with it, and the last earlier candidate
+    with a lower total before it. A new one is joined with that candidate if this gives a
+    higher total, so every candidate is joined or skipped once."""
+    found: list[tuple[int, int, float, float, int]] = []
+    passed = 0.0
+    for k, (place, value) in enumerate(zip(places.tolist(), values.tolist())):
+        first, before, after = place, passed - STEP * (place - k), passed + value - STEP * (place - k)
+        passed += value
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= after:
+                break
+            first, before = found[lower][0], found[lower][2]
+            earlier = found[lower][4]
+            del found[lower:]
+            lower = earlier
+        found.append((first, place, before, after, lower))
+    return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
 def _bare(vocabulary: pa.Array) -> pa.Array:
@@ -197,7 +183,7 @@ def _bare(vocabulary: pa.Array) -> pa.Array:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts, and how many toxic ones, hold each word and each stem (after ^)."""
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SLICE_BYTES):
         codes, bounds, vocabulary = words(part["text"])
         bare = _bare(vocabulary)
         mark, nothing = pa.scalar("^", bare.type), pa.scalar("", bare.type)
