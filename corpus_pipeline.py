@@ -35,17 +35,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates; documents without words stay, once each."""
-    keyed = docs.withColumn("_row", _identity())
-    found = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    keyed = docs.select(F.struct("*").alias("row"), _identity().alias("key"))
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
-    keyed = docs.withColumn("_row", _identity())
-    found = contaminated(keyed.select(F.col("_row").alias("doc_id"), "text"), queries.table(spark, tables_dir, "benchmark"))
-    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
+    keyed = docs.select(F.struct("*").alias("row"), _identity().alias("key"))
+    found = contaminated(keyed.select(F.col("key").alias("doc_id"), "row.text"), queries.table(spark, tables_dir, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
