@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("ticks", "quote_fetches", "stats_messages", "zscore_messages")
+TABLES = ("ticks", "quote_fetches", "stats_messages", "zscore_messages", "stream_progress")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,14 +9,17 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from tickstats.operators.ingest import as_ticks, ingest_quotes
+from tickstats.operators.lookahead import time_to_move
 from tickstats.operators.messages import latest_stats_entries, stats_records
+from tickstats.operators.store import latest_snapshot, upsert_zscores
 from tickstats.operators.windows import moving_stats
-from tickstats.operators.wire import encode_stats
+from tickstats.operators.wire import encode_moves, encode_stats
 from tickstats.operators.zscores import zscores, zscores_flat, zscores_from_feed
 from tickstats.plans import streams
 from tickstats.schemas import MESSAGES, QUOTE_FETCHES
 from tickstats.sources import topics
-from tickstats.sources.store import read_store
+from tickstats.sources.store import compact_snapshot, read_snapshot, read_store
+from tickstats.sources.tables import read_zscore_messages
 from tickstats.streaming.feeds import append_messages, write_batch
 from tickstats.streaming.runner import read_topic_stream, run_available
 
@@ -281,6 +284,35 @@ def test_the_live_chain_equals_the_batch_job_however_it_is_cut(spark):
     assert messages.count() == messages.select("value").distinct().count() == zscores(ticks).count()
 
 
+def test_time_to_move_resumes_and_feeds_all_its_sinks(spark):
+    rows = [(i, "AB"[i % 2], 3 * i, 100 + (i * 7) % 5, i // 10) for i in range(1, 60)]
+    full = feed(spark, rows)
+    run = run_dir(spark)
+    middle = F.col("arrival_time") < T0 + timedelta(minutes=3)
+    for part, mode in ((full.where(middle), "error"), (full.where(~middle), "append")):
+        topics.replay_segments(spark, part, f"{run}/topic", "arrival_time", 60, ORDER, mode=mode)
+        streams.run_publish_moves_stream(spark, f"{run}/topic", f"{run}/moves", f"{run}/topics", f"{run}/cp", state_partitions=3)
+    wanted = time_to_move(full.where("symbol <> 'END'"))
+    moves = spark.read.parquet(f"{run}/moves").where("symbol <> 'END'").select(wanted.columns)
+    assert moves.count() == wanted.count() == 59 and moves.exceptAll(wanted).count() == 0
+    sent = spark.read.parquet(f"{run}/topics").where("key <> 'END'").select("topic", "key", "tick_id", "value")
+    assert sent.count() == 118 and sent.exceptAll(encode_moves(wanted).select(sent.columns)).count() == 0
+
+
+def test_loaded_scores_equal_the_batch_store_and_snapshot(spark, small):
+    landed = read_zscore_messages(spark, small)
+    run = run_dir(spark)
+    later = F.unix_seconds("arrival_time") % 7200 >= 3600
+    for part, mode in ((landed.where(~later), "error"), (landed.where(later), "append")):
+        topics.replay_segments(spark, part, f"{run}/topic", "arrival_time", 3600, ORDER, mode=mode)
+        streams.run_load_zscores_stream(spark, f"{run}/topic", f"{run}/store", f"{run}/cp", f"{run}/newest")
+    store, newest = upsert_zscores(landed), latest_snapshot(upsert_zscores(landed))
+    compact_snapshot(spark, f"{run}/newest", f"{run}/compact")
+    for found, wanted in ((read_store(spark, f"{run}/store"), store), (read_snapshot(spark, f"{run}/newest"), newest), (spark.read.parquet(f"{run}/compact"), newest)):
+        assert found.count() == wanted.count() > 0
+        assert found.select(wanted.columns).exceptAll(wanted).count() == 0
+
+
 def test_a_batch_appears_whole_and_once(spark):
     folder = run_dir(spark)
     rows = spark.range(100).withColumn("topic", F.col("id") % 2)

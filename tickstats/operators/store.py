@@ -65,6 +65,14 @@ def latest_snapshot(store: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_rows(rows: DataFrame) -> DataFrame:
+    """Per (symbol, window) the row of the greatest timestamp, from the latest message for it, with
+    its arrival order: what a snapshot keeps of stored rows, or of new ones and itself."""
+    fields = ("timestamp", *ARRIVAL_ORDER, "msg_id", "zscore_price")
+    newest = rows.groupBy("symbol", "window").agg(F.max(F.struct(*fields)).alias("n"))
+    return newest.select("symbol", "window", *(F.col(f"n.{f}").alias(f) for f in fields))
+
+
 def compaction_report(rows: DataFrame) -> DataFrame:
     """Stored rows that a compaction keeps and removes: window, stored_rows, kept_rows,
     removed_rows. Rows are counted per key first, so no label is gathered in one task."""

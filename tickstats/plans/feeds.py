@@ -12,10 +12,11 @@ from tickstats.operators import reconcile as rec
 from tickstats.operators import store
 from tickstats.operators import windows as win
 from tickstats.operators import zscores as zs
+from tickstats.operators.progress import stream_lag
 from tickstats.plans.statistics import clean_ticks
 from tickstats.schemas import WINDOW_LABELS
 from tickstats.session import use_utc
-from tickstats.sources.tables import read_quote_fetches, read_stats_messages, read_zscore_messages
+from tickstats.sources.tables import read_quote_fetches, read_stats_messages, read_table, read_zscore_messages
 
 
 def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +44,12 @@ def poller_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.poller_throughput(_fetches(spark, tables_dir))
 
 
+def stream_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each streaming job trails at every micro-batch, with its late and state rows."""
+    use_utc(spark)
+    return stream_lag(read_table(spark, tables_dir, "stream_progress"))
+
+
 def _stats_messages(spark, tables_dir):
     use_utc(spark)
     return read_stats_messages(spark, tables_dir)

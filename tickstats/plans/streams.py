@@ -89,11 +89,12 @@ def run_ingest_quotes_stream(
     return [run_available_batches(stream, sfd.ingest_batches(ticks_out, rejects_out, messages_out), checkpoint, "ingest_quotes", every=every)]
 
 
-def run_load_zscores_stream(spark: SparkSession, topic: str, store_path: str, checkpoint: str, every: str | None = None) -> list[StreamingQuery]:
-    """Merge the z-score topic into the keyed per-window store, batch by batch."""
+def run_load_zscores_stream(spark: SparkSession, topic: str, store_path: str, checkpoint: str, snapshot_path: str | None = None, every: str | None = None) -> list[StreamingQuery]:
+    """Merge the z-score topic into the keyed per-window store, batch by batch, and keep a
+    snapshot of the newest scores beside it if ``snapshot_path`` is given."""
     use_utc(spark)
     stream = read_topic_stream(spark, topic, MESSAGES)
-    return [run_available_batches(stream, sfd.load_zscore_batches(store_path), checkpoint, "load_zscores", every=every)]
+    return [run_available_batches(stream, sfd.load_zscore_batches(store_path, snapshot_path=snapshot_path), checkpoint, "load_zscores", every=every)]
 
 
 def run_dedup_ticks_stream(

@@ -1,12 +1,12 @@
--- Boundary prices scored against the latest usable landed statistics record.
+-- Boundary prices scored against the latest usable landed statistics record of each second.
 WITH clean AS ({clean_ticks}),
 latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY arrival_time DESC, topic_partition DESC, topic_offset DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY symbol, date_trunc('second', "timestamp") ORDER BY arrival_time DESC, topic_partition DESC, topic_offset DESC) AS rn
     FROM ({usable_stats_messages})) WHERE rn = 1
 ),
 entries AS (
-  SELECT l.symbol, epoch_us(l."timestamp") AS end_us, e->>'$.window' AS "window",
+  SELECT l.symbol, epoch_us(date_trunc('second', l."timestamp")) AS end_us, e->>'$.window' AS "window",
          TRY_CAST(e->>'$.avg_price' AS DOUBLE) AS avg_price, TRY_CAST(e->>'$.std_price' AS DOUBLE) AS std_price
   FROM latest l, unnest(json_extract(l.arr, '$[*]')) AS t(e)
   WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.window') = 'VARCHAR'

@@ -49,6 +49,14 @@ MESSAGES = T.StructType(
     ]
 )
 
+STREAM_PROGRESS = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 # Symbol of the ticks that only tell the time: a feed writes one per micro-batch, so the jobs
 # after it go on closing windows while no symbol trades. Their results leave it out.
 CLOCK_SYMBOL = "~clock"
@@ -58,6 +66,7 @@ TABLE_SCHEMAS = {
     "quote_fetches": QUOTE_FETCHES,
     "stats_messages": MESSAGES,
     "zscore_messages": MESSAGES,
+    "stream_progress": STREAM_PROGRESS,
 }
 
 STATS_ENTRY = T.StructType(

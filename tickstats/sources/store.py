@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.operators.store import compaction_report, latest_by_key
+from tickstats.operators.store import compaction_report, latest_by_key, snapshot_rows
 
 PARTITIONS = ("window", "day")
 
@@ -31,6 +31,23 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return latest_by_key(stored).select("symbol", "timestamp", "window", "zscore_price", "msg_id")
 
 
+def merge_snapshot(rows: DataFrame, path: str) -> None:
+    """Merge store rows into the snapshot of newest scores at ``path``: one row per symbol and
+    window label that the batch touches is appended."""
+    snapshot_rows(rows).write.mode("append").parquet(path)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest score of every symbol and window label: symbol, window, timestamp,
+    zscore_price, msg_id."""
+    return snapshot_rows(spark.read.parquet(path)).select("symbol", "window", "timestamp", "zscore_price", "msg_id")
+
+
+def compact_snapshot(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the snapshot at ``path`` to ``new_path`` without superseded rows."""
+    snapshot_rows(spark.read.parquet(path)).write.parquet(new_path)
+
+
 def compact(spark: SparkSession, path: str, new_path: str) -> DataFrame:
     """Write the store at ``path`` to ``new_path`` without superseded rows, and report per
     window label what was kept and removed. The old store stays as it is; the new one

@@ -82,12 +82,15 @@ def ingest_batches(ticks_out: str, rejects_out: str, messages_out: str | None =
     return handle
 
 
-def load_zscore_batches(store_path: str, labels=WINDOW_LABELS):
-    """foreachBatch handler: merge a batch of z-score messages into the keyed store."""
+def load_zscore_batches(store_path: str, labels=WINDOW_LABELS, snapshot_path: str | None = None):
+    """foreachBatch handler: merge a batch of z-score messages into the keyed store, and into
+    the snapshot of newest scores if one is given."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = st.load_rows(batch, labels, with_order=True)
         stored.merge_latest(batch.sparkSession, rows, store_path)
+        if snapshot_path is not None:
+            stored.merge_snapshot(rows, snapshot_path)
 
     return handle
 
