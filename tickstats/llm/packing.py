@@ -25,6 +25,8 @@ GRAINS = 64
 DEPTH = 4
 #: Gaps of fewer tokens stay as padding: a cut would leave crumbs.
 CRUMB = 16
+#: Text that is packed at a time: some hundred windows, so half-filled ones are rare.
+SLICE_BYTES = 3 << 20
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> DataFrame:
@@ -40,7 +42,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             ids, bounds = encoder.ids(part["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tickstats.llm.texts import words
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 PART_CHARS = 1 << 16
 TAIL = ".,;:!?%$&#*|"
 #: Between a letter or digit and a space or line end, every byte-level tokenizer splits.

@@ -52,6 +52,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             # A copy: some Arrow string functions misread a view that starts inside its buffer.
             yield batch.take(pa.array(np.arange(start, end)))
+        # What one batch took is given back before the next: Python workers live on and share
+        # an executor's memory with the other stages.
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], place: int, limit: int) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -62,7 +65,6 @@ def text_slices(batches: Iterator[pa.RecordBatch], place: int, limit: int) -> It
         texts = pa.RecordBatch.from_arrays([pc.struct_field(rows, [place]).cast(pa.string()), pa.array(np.arange(len(rows)))], ["text", "k"])
         for part in slices(iter([texts]), "text", limit):
             yield rows.slice(part["k"][0].as_py(), part.num_rows), part["text"]
-        pa.default_memory_pool().release_unused()
 
 
 def sampled(labelled: DataFrame, max_rows: int) -> DataFrame:
