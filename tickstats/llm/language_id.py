@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tickstats.llm.texts import PRIME, mixed, slices, words
 
-SHORTEST, LONGEST = 2, 4
 FILTER_BITS, HASH_SHIFTS = 20, (0, 20, 40)
 #: Languages in one group of bits; more languages take further groups.
 GROUP = 63
@@ -37,10 +37,14 @@ class LanguageModel:
     by_chance: np.ndarray
 
 
-def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """A model from all rows of (text, lang) with a lang. A word counts once per text. The
-    filter has a fixed size, whatever the number of rows."""
-    labelled = labelled.where("lang IS NOT NULL").select(F.col("text").cast("string"), F.col("lang").cast("string"))
+def fit_languages(labelled: DataFrame, per_language: int = 20_000) -> LanguageModel:
+    """A model from rows of (text, lang), without those that have no lang. About ``per_language``
+    texts of each language are used, chosen by a hash of the row, and all of a rarer one. A
+    word counts once per text. The filter has a fixed size, whatever the number of rows."""
+    labelled = labelled.where("lang IS NOT NULL")
+    shares = labelled.groupBy("lang").agg((F.lit(per_language * 2.0**20) / F.count("*")).alias("share"))
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64(F.lit("fit"), *labelled.columns), F.lit(1 << 20)) < F.col("share"))
+    labelled = chosen.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     counts = labelled.mapInArrow(_counted, "gram long, lang string, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n")).persist()
     try:
         totals = {r["lang"]: r["n"] for r in counts.where("gram IS NULL").collect()}
@@ -92,25 +96,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def letter_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(word number, hash) of the n-grams of all words: two to four letters in lower case, where
-    the edges of a word and what is not a letter count as one mark. Words without a letter
-    have none. Long vocabularies come in several parts."""
+    """(word number, hash) of the n-grams of all words: three letters in lower case, where the
+    edges of a word and what is not a letter count as one mark. Words without a letter have
+    none. Long vocabularies come in several parts."""
     plain = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\p{L}\p{M}]+", " ")
-    plain = pc.if_else(pc.match_substring_regex(plain, r"\p{L}"), pc.utf8_trim(plain, characters=" "), "")
+    plain = pc.utf8_trim(plain, characters=" ")
     sizes = pc.utf8_length(plain).to_numpy(zero_copy_only=False).astype(np.int64)
     sizes = np.where(sizes > 0, sizes + 2, 0)
-    letters = np.frombuffer("".join(f" {w} " for w in plain.to_pylist() if w).encode("utf-32-le"), np.uint32)
-    end = np.cumsum(sizes)
-    for start in range(0, len(letters), CHUNK):
-        own = np.arange(start, min(start + CHUNK, len(letters)))
-        word = np.searchsorted(end, own, side="right")
-        gram = np.zeros(len(own), np.uint64)
-        for n in range(1, LONGEST + 1):
-            fits = own + n <= end[word]
-            own, word, gram = own[fits], word[fits], gram[fits]
-            gram = mixed(gram * PRIME + letters[own + n - 1].astype(np.uint64) + np.uint64(1))
-            if n >= SHORTEST:
-                yield word, gram
+    joined = "  ".join(pc.filter(plain, pc.not_equal(plain, "")).to_pylist())
+    letters = np.frombuffer(f" {joined} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+    word = np.repeat(np.arange(len(sizes)), sizes)
+    for start in range(0, len(word), CHUNK):
+        part, own = letters[start : start + CHUNK + 2], word[start : start + CHUNK + 2]
+        inside = np.flatnonzero(own[2:] == own[:-2])
+        yield own[inside], mixed(((part[:-2] * PRIME + part[1:-1]) * PRIME + part[2:])[inside])
 
 
 def _held(vocabulary: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +143,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lang = langs.indices.to_numpy(zero_copy_only=False)[once // size]
         per_word = [np.bincount(once[lang == i] % size, minlength=size) for i in range(len(langs.dictionary))]
         for word, gram in letter_grams(vocabulary):
-            distinct, which = np.unique(gram, return_inverse=True)
+            which, distinct = pd.factorize(gram)
             for i, counts in enumerate(per_word):
                 n = np.bincount(which, counts[word], len(distinct)).astype(np.int64)
                 yield _rows(distinct[n > 0].view(np.int64), langs.dictionary[i], n[n > 0])

@@ -98,5 +98,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of those whose language is known."""
     docs = table(spark, tables_dir, "documents")
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
-    found = identify(docs.select("doc_id", "text"), fit_languages(docs.where(~held))).select("row.doc_id", "lang_pred", "score")
+    found = identify(docs.select("doc_id", "text"), fit_languages(docs.where(~held).select("doc_id", "text", "lang"))).select("row.doc_id", "lang_pred", "score")
     return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")
