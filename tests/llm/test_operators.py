@@ -2,6 +2,7 @@
 rows made up here: nulls, empty and long texts, ties, repeated rows and clashing columns."""
 
 import json
+import random
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from tickstats.llm import queries
 from tickstats.llm.archive import derived_records, digest
 from tickstats.llm.decontamination import contaminated
-from tickstats.llm.jaccard_join import _sketch, near_duplicates
+from tickstats.llm.jaccard_join import _across, _sketch, near_duplicates
 from tickstats.llm.packing import arranged, pack
 from tickstats.llm.quality import fit_quality, score_quality
 from tickstats.llm.sharding import planned, ring, shard
@@ -46,6 +47,56 @@ def test_near_duplicates_are_those_of_comparing_all_pairs(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def classes_by_brute_force(rows, size, percent):
+    sets = {}
+    for i, t in rows:
+        w = t.split()
+        sets[i] = {tuple(w[k : k + size]) for k in range(len(w) - size + 1)} or ({tuple(w)} if w else set())
+    root = {i: i for i in sets}
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a, b in combinations(sorted(sets), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            low, high = sorted((top(a), top(b)))
+            root[high] = low
+    return {i: top(i) for i in sets}
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (1, 60)])
+def test_random_near_copies_form_the_classes_of_brute_force(spark, size, percent):
+    # Made-up texts: chains of edits, several templates with own parts of many lengths, short texts.
+    chance = random.Random(size)
+    rows = []
+    for family in range(6):
+        shared = [f"f{family}w{k}" for k in range(chance.randint(20, 150))]
+        for copy in range(45):
+            words = list(shared)
+            if copy % 3 == 0:  # a page of the template, with words of its own at the end
+                words += [f"own{family}x{copy}x{k}" for k in range(chance.randint(0, len(shared) // 4))]
+            else:
+                for _ in range(chance.randint(0, 3)):
+                    words[chance.randrange(len(words))] = f"new{chance.randint(0, 40)}"
+            if copy % 15 == 1:  # later copies start from this one
+                shared = words
+            rows.append((len(rows), " ".join(words)))
+    rows += [(len(rows) + k, " ".join(chance.choices("abc", k=chance.randint(0, 5)))) for k in range(30)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == classes_by_brute_force(rows, size, percent)
+
+
+def test_template_pages_that_are_not_similar_enough_never_meet(spark):
+    # 20000 made-up pages share 92 of 100 members, a similarity of 0.85; two more share 96.
+    lists = spark.range(20000).select(F.lit(7).alias("shingle"), F.lit(8).alias("pos"), F.lit(100).alias("n"), F.col("id").alias("node"),
+                                      F.lit(0).cast("long").alias("spread"), F.col("id").alias("component"))
+    assert _across(lists, 90).count() == 0
+    close = spark.range(20000, 20002).select(F.lit(7), F.lit(4), F.lit(100), "id", F.lit(0).cast("long"), "id")
+    assert [tuple(r) for r in _across(lists.union(close), 90).collect()] == [(20000, 20001)]
+
+
 def test_counts_and_packed_ids_are_the_tokenizers(spark, docs):
     path = queries.tokenizer("byte_bpe_50k.json")
     exact = Tokenizer.from_file(path)

@@ -9,11 +9,15 @@ Texts with equal sets form one node, so copies never meet each other. Each list
 that share a prefix shingle has a leader: the document in which that shingle comes earliest,
 hence the one with the fewest shingles of its own. A document is first compared with the one
 that leads most of its lists, then with its other leaders outside its component. Only lists
-that still hold several components afterwards are joined pair by pair, and only across
-components. The classes are those of comparing every pair."""
+that still hold several components afterwards are joined, and only across components. There
+the smaller set of a pair must have the shingle in a prefix about half as long, and meets only
+sets of the sizes that its place in that prefix allows: pages of one template, which share a
+common shingle but are not similar enough, don't meet. The classes are those of comparing
+every pair."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,11 +75,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     placed = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("leader")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = texts.stored(placed.join(mixed.where("low < high").select("shingle"), "shingle"))
-    a, b = (rest.select("shingle", F.struct("pos", "n", "node", "spread", "component").alias(x)) for x in "ab")
-    across = a.join(b, "shingle").where("a.node < b.node AND a.component <> b.component")
-    across = across.where(_may_link(F.col("a"), F.col("b"), percent))
-    across = across.select(F.col("a.node").alias("node"), F.col("b.node").alias("leader")).distinct()
+    across = _across(texts.stored(placed.join(mixed.where("low < high").select("shingle"), "shingle")), percent)
     for one, other in (("node", "leader"), ("leader", "node")):
         across = across.join(met.select(F.col("node").alias(one), F.col("leader").alias(other)), ["node", "leader"], "left_anti")
     across = _close(across, known, percent)
@@ -226,6 +226,34 @@ def _may_link(a, b, percent: int):
     return lengths & follow & (apart <= most)
 
 
+def _across(lists: DataFrame, percent: int) -> DataFrame:
+    """(node, leader), once each, for the documents of different components that share a
+    list (shingle, pos, n, node, spread, component) and may link.
+
+    Of sets with n <= m members whose first common shingle is at ``pos`` of the smaller one, at
+    most n - pos are common, so m is at most its reach: most places of a prefix reach no m at
+    all. Sizes are joined in bands, eight to the widest reach. The largest component of a list
+    is kept from meeting itself; the others together have fewer pairs inside than across."""
+    sizes = lists.groupBy("shingle", "component").agg(F.count("*").alias("held"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("held", "component")).alias("largest"))
+    lists = lists.join(largest, "shingle").withColumn("inside", F.col("component") == F.col("largest"))
+
+    def band(n):
+        return F.floor(F.log(n.cast("double")) * (8 / math.log(100 / min(percent, 99)))).cast("int")
+
+    item = F.struct("pos", "n", "node", "spread", "component")
+    reach = F.floor(((F.col("n") - F.col("pos")) * (100 + percent) - F.col("n") * percent) / percent)
+    smaller = lists.withColumn("reach", reach).where("reach >= n")
+    smaller = smaller.select("shingle", "inside", item.alias("a"), F.explode(F.sequence(band(F.col("n")), band(F.col("reach")))).alias("band"))
+    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    smaller = smaller.select("shingle", "band", "a", F.explode(meets).alias("inside"))
+    larger = lists.select("shingle", band(F.col("n")).alias("band"), "inside", item.alias("b"))
+    a, b = F.col("a"), F.col("b")
+    ordered = F.struct(a["n"], a["node"]) < F.struct(b["n"], b["node"])
+    met = smaller.join(larger, ["shingle", "band", "inside"]).where(ordered & (a["component"] != b["component"]))
+    return met.where(_may_link(a, b, percent)).select(a["node"].alias("node"), b["node"].alias("leader")).distinct()
+
+
 def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """The pairs (node, leader) that lie in different components so far."""
     for column in ("node", "leader"):
