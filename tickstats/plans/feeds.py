@@ -3,6 +3,8 @@ decoding, quarantine, the z-score store and reconciliation against the ticks."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tickstats.operators import zscores as zs
 from tickstats.operators.progress import stream_lag
 from tickstats.plans.statistics import clean_ticks
 from tickstats.schemas import WINDOW_LABELS
-from tickstats.session import use_utc
+from tickstats.session import checkpoint_root, use_utc
 from tickstats.sources.tables import read_quote_fetches, read_stats_messages, read_table, read_zscore_messages
 
 
@@ -159,3 +161,20 @@ def compact_zscore_store_to(spark: SparkSession, path: str, new_path: str) -> Da
     from tickstats.sources import store as stored
 
     return stored.compact(spark, path, new_path)
+
+
+def backfill_zscore_store_at(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Fill the holes of the keyed store at ``path`` with scores recomputed from the ticks, and
+    return its rows: symbol, timestamp, window, zscore_price, source (stored or backfilled)."""
+    from tickstats.sources import store as stored
+
+    stored.backfill(spark, zs.zscores_flat(clean_ticks(spark, tables_dir)), path)
+    source = F.when(F.col("msg_id").isNull(), "backfilled").otherwise("stored")
+    return stored.read_store(spark, path).select(*store.STORE_KEY, "zscore_price", source.alias("source"))
+
+
+def backfill_zscore_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the z-score topic into a new keyed store and fill the holes that it leaves."""
+    path = f"{checkpoint_root(spark)}/zscore-store-{uuid.uuid4().hex}"
+    upsert_zscores_to(spark, tables_dir, path)
+    return backfill_zscore_store_at(spark, tables_dir, path)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstats.operators import lookahead as la
+from tickstats.operators import next_move as nm
 from tickstats.plans.statistics import clean_ticks
+from tickstats.session import checkpoint_root
 
 
 def time_to_move(spark: SparkSession, tables_dir: str, horizon_seconds: float = 20.0) -> DataFrame:
@@ -31,3 +35,14 @@ def split_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def move_horizon_sweep(spark: SparkSession, tables_dir: str, horizons=(1, 5, 20, 60)) -> DataFrame:
     """How often each symbol moves up or down within several horizons."""
     return la.horizon_sweep(clean_ticks(spark, tables_dir), horizons)
+
+
+def next_move_model(spark: SparkSession, tables_dir: str, split_us: int | None = None, path: str | None = None) -> DataFrame:
+    """Learn from the ticks before the split time whether a price next moves up, save the model
+    at ``path`` (default: a new folder below the checkpoints) and score the later ticks with it."""
+    ticks = clean_ticks(spark, tables_dir)
+    if split_us is None:
+        split_us = nm.split_time(ticks)
+    path = path or f"{checkpoint_root(spark)}/next-move-{uuid.uuid4().hex}"
+    nm.fit_next_move(spark, ticks, split_us).coalesce(1).write.parquet(path)
+    return nm.score_next_move(ticks, spark.read.parquet(path), split_us)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickstats.operators import market as mk
 from tickstats.operators import ticks as tk
 from tickstats.operators import windows as win
 from tickstats.operators import zscores as zs
@@ -114,3 +115,8 @@ def dedup_ticks_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
 def tick_quality_to(spark: SparkSession, tables_dir: str, folder: str) -> None:
     """Write quarantined tick messages with their reasons to a table."""
     tick_quality(spark, tables_dir).write.parquet(folder)
+
+
+def market_beta(spark: SparkSession, tables_dir: str, leader: str | None = None) -> DataFrame:
+    """How strongly each symbol's price follows the leading symbol's, minute by minute."""
+    return mk.market_beta(clean_ticks(spark, tables_dir), leader)

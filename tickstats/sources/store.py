@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.operators.store import compaction_report, latest_by_key, snapshot_rows
+from tickstats.operators.store import ARRIVAL_ORDER, STORE_KEY, compaction_report, latest_by_key, snapshot_rows
 
 PARTITIONS = ("window", "day")
 
@@ -31,6 +31,17 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return latest_by_key(stored).select("symbol", "timestamp", "window", "zscore_price", "msg_id")
 
 
+def backfill(spark: SparkSession, scores: DataFrame, path: str) -> None:
+    """Add recomputed ``scores`` (symbol, timestamp, window, zscore_price) to the store at
+    ``path`` where it has no row of their key. They carry no message and no arrival, so any
+    message for the key that is merged later replaces them. A second run adds nothing."""
+    missing = scores.select(*STORE_KEY, "zscore_price").join(read_store(spark, path), list(STORE_KEY), "left_anti")
+    stored = spark.read.parquet(path).schema
+    unknown = [F.lit(None).cast(stored[c].dataType).alias(c) for c in ("msg_id", *ARRIVAL_ORDER)]
+    new = missing.select("*", *unknown, F.to_date("timestamp").alias("day"))
+    new.write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+
+
 def merge_snapshot(rows: DataFrame, path: str) -> None:
     """Merge store rows into the snapshot of newest scores at ``path``: one row per symbol and
     window label that the batch touches is appended."""
