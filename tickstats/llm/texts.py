@@ -3,6 +3,7 @@ shingle sets, fixed-size filters, and checkpoints in the cluster's shared folder
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
@@ -43,6 +44,7 @@ def stored(df: DataFrame) -> DataFrame:
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in slices whose texts hold about ``limit`` bytes;
     a longer text forms a slice of its own."""
+    give_back()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -52,9 +54,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             # A copy: some Arrow string functions misread a view that starts inside its buffer.
             yield batch.take(pa.array(np.arange(start, end)))
-        # What one batch took is given back before the next: Python workers live on and share
-        # an executor's memory with the other stages.
-        pa.default_memory_pool().release_unused()
+        give_back()
+
+
+def give_back() -> None:
+    """Return free memory to the system, Arrow's and the C library's. Python workers live on and
+    share an executor's memory with the other stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], place: int, limit: int) -> Iterator[tuple[pa.Array, pa.Array]]:
