@@ -123,6 +123,30 @@ def test_second_prices_stream_judges_the_truncated_second(spark):
     assert got == {5.0: 10.0, 36.0: 40.0, 45.0: 35.0}
 
 
+def test_a_job_takes_over_from_landed_history(spark):
+    # The cut-over is at minute 2. Tick 3 came late before it and still counts; tick 6 is a live
+    # copy of tick 2; tick 7 is late for its short windows by the high mark of the history.
+    rows = [(1, "A", 5, 10, 0), (2, "A", 100, 20, 1), (3, "A", 6, 30, 1), (4, "A", 101, 40, 2), (2, "A", 100, 20, 2), (7, "A", 7, 99, 2), (8, "A", 170, 50, 3)]
+    ticks = feed(spark, rows)
+    run = run_dir(spark)
+    cut = int((T0 + timedelta(minutes=2)).timestamp()) * 1_000_000
+    arrived = F.unix_micros("arrival_time")
+    middle = cut + 60_000_000
+
+    def take(live, mode):
+        topics.replay_segments(spark, live, f"{run}/topic", "arrival_time", 60, ORDER, mode=mode)
+        streams.run_moving_stats_cutover(spark, ticks, f"{run}/topic", f"{run}/out", f"{run}/cp", cut, state_partitions=2)
+
+    take(ticks.where((arrived >= cut) & (arrived < middle)), "error")
+    take(ticks.where(arrived >= middle), "append")
+    found = stats(spark, f"{run}/out").where("symbol = 'A'").select("timestamp", F.inline("stats")).collect()
+    got = {(int(r.timestamp.replace(tzinfo=timezone.utc).timestamp() - T0.timestamp()), r.window): r.avg_price for r in found}
+    assert len(found) == len(got)
+    assert got[30, "30s"] == got[60, "1m"] == 20.0
+    assert got[120, "30s"] == got[120, "1m"] == 30.0
+    assert got[300, "5m"] == got[3600, "1h"] == (10 + 20 + 30 + 40 + 99 + 50) / 6
+
+
 def test_equal_prices_have_no_deviation(spark):
     rows = [(i, "A", 3 * i, 0.1, i // 7) for i in range(1, 40)]
     run = run_dir(spark)

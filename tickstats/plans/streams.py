@@ -14,27 +14,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstats.functions.columns import micros
 from tickstats.operators import wire
+from tickstats.operators.ticks import clean_ticks
 from tickstats.schemas import CLEAN_TICK_FIELDS, CLOCK_SYMBOL, MESSAGES, QUOTE_FETCHES, TICK, TICKS
 from tickstats.session import use_utc
 from tickstats.streaming import feeds as sfd
 from tickstats.streaming import lookahead, statistics
-from tickstats.streaming.admission import HIGH_MARK, admit_batches, single_ticks
+from tickstats.streaming.admission import HIGH_MARK, HISTORY, admit_batches, admit_history, read_mark, single_ticks, still_open
 from tickstats.streaming.runner import make_topic, read_topic_stream, run_available, run_available_batches
 
 ADMITTED = T.StructType([*TICK.fields, T.StructField(HIGH_MARK, T.TimestampType())])
 
 
 def admitted_ticks(
-    spark: SparkSession, topic: str, checkpoint: str, lateness: str, state_partitions: int | None, every: str | None
+    spark: SparkSession, topic: str, checkpoint: str, lateness: str, state_partitions: int | None, every: str | None,
+    landed: DataFrame | None = None, cut_us: int | None = None,
 ) -> tuple[DataFrame, StreamingQuery]:
     """The ticks of a topic, each once and with its high mark, as a stream for the next query,
-    and the query that admits them, one topic file per micro-batch."""
+    and the query that admits them, one topic file per micro-batch. With ``landed``, ticks that
+    arrived before ``cut_us`` come from there, and the topic is read from that time on."""
     use_utc(spark)
-    ticks = single_ticks(read_topic_stream(spark, topic, TICKS), lateness)
-    folder = f"{checkpoint}/admitted"
+    folder, marks = f"{checkpoint}/admitted", f"{checkpoint}/marks"
     make_topic(spark, folder)
-    handle = admit_batches(folder, f"{checkpoint}/marks")
+    messages = read_topic_stream(spark, topic, TICKS)
+    if landed is not None:
+        admit_history(clean_ticks(landed.where(micros("arrival_time") < cut_us)), folder, marks)
+        history = spark.read.schema(ADMITTED).parquet(f"{folder}/batch={HISTORY}")
+        known = still_open(history, read_mark(spark, marks, HISTORY), lateness)
+        messages = messages.where(micros("arrival_time") >= cut_us).join(known, "tick_id", "left_anti")
+    ticks = single_ticks(messages, lateness)
+    handle = admit_batches(folder, marks)
     query = run_available_batches(ticks, handle, f"{checkpoint}/admission", "admission", state_partitions, every)
     return read_topic_stream(spark, folder, ADMITTED, files_per_batch=None), query
 
@@ -49,6 +59,20 @@ def run_moving_stats_stream(
     return [admission, run_available_batches(records, handle, f"{checkpoint}/job", "moving_stats", state_partitions, every)]
 
 
+def run_moving_stats_cutover(
+    spark: SparkSession, landed: DataFrame, topic: str, sink: str, checkpoint: str, cut_us: int, lateness: str = "10 seconds",
+    state_partitions: int | None = None, every: str | None = None,
+) -> list[StreamingQuery]:
+    """Moving statistics of a job that replaces a running one at ``cut_us`` (epoch microseconds
+    of arrival): ``landed`` ticks from before fill its windows, none of them late, and the tick
+    topic is read live from then on. Windows open at that time take ticks from both sides.
+    Start it again with the same ``cut_us`` to resume."""
+    ticks, admission = admitted_ticks(spark, topic, checkpoint, lateness, state_partitions, every, landed, cut_us)
+    records = statistics.moving_stats_stream(ticks, lateness=lateness)
+    handle = sfd.message_batches(wire.encode_stats, sink)
+    return [admission, run_available_batches(records, handle, f"{checkpoint}/job", "moving_stats", state_partitions, every)]
+
+
 def run_second_prices_stream(
     spark: SparkSession, topic: str, sink: str, checkpoint: str, lateness: str = "10 seconds", state_partitions: int | None = None, every: str | None = None
 ) -> list[StreamingQuery]:
