@@ -210,6 +210,20 @@ def test_the_first_of_several_copies_in_one_batch_is_forwarded(spark):
     assert sorted(r["topic_offset"] for r in spark.read.parquet(f"{run}/first").collect()) == list(range(50))
 
 
+def micro_batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_forwarding_a_backlog_takes_few_micro_batches(spark):
+    rows = [(m - copy, "A", 60 * (m - copy), 5, m) for m in range(40) for copy in (0, 1) if m >= copy]
+    run = run_dir(spark)
+    topics.replay_segments(spark, feed(spark, rows), f"{run}/topic", "arrival_time", 60, ORDER)
+    streams.run_dedup_ticks_stream(spark, f"{run}/topic", f"{run}/out", f"{run}/cp", state_partitions=2)
+    assert micro_batches(f"{run}/cp") <= 3
+    found = spark.read.parquet(f"{run}/out").where("symbol = 'A'").collect()
+    assert sorted((r["tick_id"], r["arrival_time"].minute) for r in found) == [(m, m) for m in range(40)]
+
+
 def test_a_replayed_batch_adds_no_message(spark):
     topic, rows = run_dir(spark), spark.range(20).selectExpr("CAST(id AS STRING) AS value")
     for batch_id in (0, 1, 1, 0):

@@ -22,7 +22,7 @@ from tickstats.session import use_utc
 from tickstats.streaming import feeds as sfd
 from tickstats.streaming import lookahead, statistics
 from tickstats.streaming.admission import HIGH_MARK, HISTORY, admit_batches, admit_history, read_mark, single_ticks, still_open
-from tickstats.streaming.runner import make_topic, read_topic_stream, run_available, run_available_batches
+from tickstats.streaming.runner import BATCH_BYTES, make_topic, read_topic_stream, run_available, run_available_batches
 
 ADMITTED = T.StructType([*TICK.fields, T.StructField(HIGH_MARK, T.TimestampType())])
 
@@ -126,7 +126,7 @@ def run_dedup_ticks_stream(
 ) -> list[StreamingQuery]:
     """Forward each tick id of the tick topic once."""
     use_utc(spark)
-    stream = read_topic_stream(spark, topic, TICKS)
+    stream = read_topic_stream(spark, topic, TICKS, bytes_per_batch=BATCH_BYTES)
     return [run_available(sfd.dedup_ticks_stream(stream, retention), sink, checkpoint, name="dedup_ticks", state_partitions=state_partitions, every=every)]
 
 

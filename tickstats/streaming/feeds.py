@@ -112,11 +112,14 @@ def publish_move_batches(results_out: str, topics_out: str):
 
 def dedup_ticks_stream(ticks: DataFrame, retention: str = "24 hours") -> DataFrame:
     """Forward each tick id once, its first arrival by (arrival_time, topic_partition,
-    topic_offset), with state kept for ``retention`` of arrival time. Copies within one
-    micro-batch are brought together and settled first, since Spark's streaming
-    deduplication keeps whichever of them it meets first."""
-    firsts = ticks.repartition("tick_id").mapInArrow(_first_arrivals, ticks.schema)
-    return firsts.withWatermark("arrival_time", retention).dropDuplicatesWithinWatermark(["tick_id"])
+    topic_offset), with state kept for ``retention`` of arrival time."""
+    return first_of_batch(ticks).withWatermark("arrival_time", retention).dropDuplicatesWithinWatermark(["tick_id"])
+
+
+def first_of_batch(ticks: DataFrame) -> DataFrame:
+    """The first arrival of every tick id in each micro-batch. Spark's streaming deduplication
+    keeps whichever copy it meets first, so those of one micro-batch are settled before it."""
+    return ticks.repartition("tick_id").mapInArrow(_first_arrivals, ticks.schema)
 
 
 def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
