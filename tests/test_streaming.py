@@ -224,6 +224,20 @@ def test_forwarding_a_backlog_takes_few_micro_batches(spark):
     assert sorted((r["tick_id"], r["arrival_time"].minute) for r in found) == [(m, m) for m in range(40)]
 
 
+def test_a_backlog_takes_few_micro_batches(spark):
+    # Each minute brings a copy of the tick before it, a tick 9 s behind the high mark and one 11 s behind.
+    rows = [row for m in range(40) for row in (
+        (4 * m, "A", 60 * m + 50, 5, m), (4 * m + 1, "A", 60 * m + 51, 6, m), (4 * m - 3, "A", 60 * m - 9, 6, m),
+        (4 * m + 2, "B", 60 * m - 18, 7, m), (4 * m + 3, "B", 60 * m - 20, 8, m),
+    ) if row[2] >= 0]
+    run = run_dir(spark)
+    topics.replay_segments(spark, feed(spark, rows), f"{run}/topic", "arrival_time", 60, ORDER)
+    streams.run_second_prices_stream(spark, f"{run}/topic", f"{run}/out", f"{run}/cp", state_partitions=2)
+    assert micro_batches(f"{run}/cp/admission") <= 3
+    kept = [r["price"] for r in spark.read.parquet(f"{run}/out").where("symbol = 'B'").collect()]
+    assert kept == [7.0] * 39
+
+
 def test_a_replayed_batch_adds_no_message(spark):
     topic, rows = run_dir(spark), spark.range(20).selectExpr("CAST(id AS STRING) AS value")
     for batch_id in (0, 1, 1, 0):
