@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickstats.llm import queries
+from tickstats.llm import jaccard_join, queries
 from tickstats.llm.archive import derived_records, digest
 from tickstats.llm.decontamination import contaminated
 from tickstats.llm.jaccard_join import _across, _sketch, near_duplicates
@@ -97,6 +97,15 @@ def test_template_pages_that_are_not_similar_enough_never_meet(spark):
     assert [tuple(r) for r in _across(lists.union(close), 90).collect()] == [(20000, 20001)]
 
 
+def test_pairs_that_met_in_a_list_of_two_are_not_joined_again(spark, monkeypatch):
+    # Made-up pairs of pages share 92 of 100 shingles each, a similarity of 0.85.
+    rows = [(2 * k + side, text(1000 * k, 94) + " " + text(1000 * k + 200 + 100 * side, 8)) for k in range(20) for side in (0, 1)]
+    given = []
+    monkeypatch.setattr(jaccard_join, "_across", lambda lists, percent: given.append(lists.count()) or _across(lists, percent))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert given == [0] and all(r.component_id == r.doc_id for r in found)
+
+
 def test_counts_and_packed_ids_are_the_tokenizers(spark, docs):
     path = queries.tokenizer("byte_bpe_50k.json")
     exact = Tokenizer.from_file(path)

@@ -73,7 +73,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         links = links.unionByName(_verified(others, docs, known, size, percent))
         found = components(links)
 
-    placed = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("leader")
+    # Leaders have met all others of their lists, so they stay out, and lists of two with them.
+    others = lists.where(mine["node"] != led["node"]).drop("leader")
+    placed = others.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     across = _across(texts.stored(placed.join(mixed.where("low < high").select("shingle"), "shingle")), percent)
     for one, other in (("node", "leader"), ("leader", "node")):
