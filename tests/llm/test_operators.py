@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickstats.llm import jaccard_join, queries
+from tickstats.llm import graph, jaccard_join, queries
 from tickstats.llm.archive import derived_records, digest
 from tickstats.llm.decontamination import contaminated
 from tickstats.llm.jaccard_join import _across, _sketch, near_duplicates
@@ -355,3 +355,18 @@ def test_sketches_never_differ_more_than_the_sets():
         y = y if len(x) == len(y) else y[: len(x)] ^ y[len(x) :]
         apart = int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
         assert 0.8 * (gone + new) - 1 <= apart <= gone + new
+
+
+def test_components_end_with_the_round_that_leaves_only_stars(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "checkpoint", lambda df, keep=graph.checkpoint: rounds.append(1) or keep(df))
+
+    def found(edges):
+        rounds.clear()
+        return {r["node"]: r["component"] for r in graph.components(spark.createDataFrame(edges, "a long, b long")).collect()}
+
+    assert found([(k, 1) for k in range(1, 9)] + [(20, 30), (30, 20)]) == {**dict.fromkeys(range(1, 9), 1), 20: 20, 30: 20}
+    assert len(rounds) == 1
+    assert found([]) == {}
+    chain = [3 * k % 41 for k in range(41)]
+    assert found(list(zip(chain, chain[1:]))) == dict.fromkeys(range(41), 0)

@@ -16,16 +16,21 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a and b, longs): component is
     the smallest node that can be reached. Loops and repeated edges change nothing."""
     now = _distinct(edges)
-    state = None
     while True:
         now = checkpoint(_smaller_star(_larger_star(now)))
-        last, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == last:
+        if _only_stars(now):
             break
     roots = now.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that hangs on another hangs on that one alone, and nothing on it."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs")))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("on"), F.min("hangs").alias("least"))
+    return nodes.where("on > 1 OR (on = 1 AND least = 0)").isEmpty()
+
+
 def _distinct(edges: DataFrame) -> DataFrame:
     """Edges from the larger node a to the smaller node b, once each."""
     return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -65,13 +65,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     met = texts.checkpoint(met.groupBy("node", led["node"].alias("leader")).agg(F.count("*").alias("lists")))
     near = _close(met, known, percent)
     main = near.groupBy("node").agg(F.max_by("leader", F.struct("lists", "leader")).alias("leader"))
-    links = _verified(main, docs, known, size, percent)
-    found = components(links)
+    found = components(_verified(main, docs, known, size, percent))
 
     others = texts.checkpoint(_apart(near.select("node", "leader").join(main, ["node", "leader"], "left_anti"), found))
     if not others.isEmpty():
-        links = links.unionByName(_verified(others, docs, known, size, percent))
-        found = components(links)
+        found = _linked(found, _verified(others, docs, known, size, percent))
 
     # Leaders have met all others of their lists, so they stay out, and lists of two with them.
     others = lists.where(mine["node"] != led["node"]).drop("leader")
@@ -82,7 +80,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         across = across.join(met.select(F.col("node").alias(one), F.col("leader").alias(other)), ["node", "leader"], "left_anti")
     across = _close(across, known, percent)
     if not across.isEmpty():
-        found = components(links.unionByName(_verified(across, docs, known, size, percent)))
+        found = _linked(found, _verified(across, docs, known, size, percent))
 
     smallest = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = found.join(smallest, "node")
@@ -264,6 +262,11 @@ def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return pairs.where("of_node <> of_leader").select("node", "leader")
 
 
+def _linked(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``found`` so far, joined by more ``links``."""
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def _close(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (node, leader and other columns) whose sketches differ in no more cells
     than sets of the wanted similarity can. Nearly all others go before whole sets are read."""
