@@ -3,9 +3,11 @@ rows made up here: nulls, empty and long texts, ties, repeated rows and clashing
 
 import json
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +19,7 @@ from tickstats.llm.jaccard_join import _across, _sketch, near_duplicates
 from tickstats.llm.packing import arranged, pack
 from tickstats.llm.quality import fit_quality, score_quality
 from tickstats.llm.sharding import planned, ring, shard
+from tickstats.llm.subwords import Encoder
 from tickstats.llm.texts import sampled
 from tickstats.llm.token_counts import token_counts
 from tickstats.llm.tool_calls import linked_calls
@@ -370,3 +373,19 @@ def test_components_end_with_the_round_that_leaves_only_stars(spark, monkeypatch
     assert found([]) == {}
     chain = [3 * k % 41 for k in range(41)]
     assert found(list(zip(chain, chain[1:]))) == dict.fromkeys(range(41), 0)
+
+
+def test_an_encoder_keeps_its_known_words_small():
+    draw = random.Random(5)
+    words = sorted({"".join(draw.choices("abcdefgh", k=8)) for _ in range(20000)})
+    encoder = Encoder(queries.tokenizer("word_bpe_49k.json"))
+    tracemalloc.start()
+    try:
+        first, _ = encoder.ids(pa.array([" ".join(words)]))
+        first = first.tolist()
+        again, _ = encoder.ids(pa.array([" ".join(words)]))
+        assert again.tolist() == first == encoder.tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+        del first, again
+        assert tracemalloc.get_traced_memory()[0] < 80 * len(words)
+    finally:
+        tracemalloc.stop()

@@ -57,8 +57,10 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        #: Word k of ``places`` has the ids flat[ends[k]:ends[k + 1]].
-        self.places: dict[str, int] = {}
+        #: Word k of ``known`` has the ids flat[ends[k]:ends[k + 1]]. An Arrow column takes a
+        #: tenth of the memory of a dict, which holds only the words that are being added.
+        self.known = pa.array([], pa.large_string())
+        self.added: dict[str, int] = {}
         self.flat, self.ends = array("i"), array("q", [0])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +99,7 @@ class Encoder:
         return totals
 
     def _begin(self, texts: pa.Array) -> pa.Array:
-        if len(self.places) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self._forget()
         return pc.fill_null(texts.cast(pa.large_string()), "")
 
@@ -111,8 +113,13 @@ class Encoder:
         return [i for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False) for i in e.ids]
 
     def _places(self, words: pa.Array) -> np.ndarray:
-        known, listed = self.places, words.to_numpy(zero_copy_only=False).tolist()
-        return np.array([known[w] if w in known else self._add(w) for w in listed], np.int64)
+        places = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        for k, word in zip(new, words.take(pa.array(new)).to_pylist()):
+            places[k] = self.added[word] if word in self.added else self._add(word)
+        self.known = pa.concat_arrays([self.known, pa.array(list(self.added), pa.large_string())])
+        self.added = {}
+        return places
 
     def _add(self, word: str) -> int:
         """Encode a new word; punctuation after letters and single line ends are apart."""
@@ -126,11 +133,11 @@ class Encoder:
         flat, place = self.flat, len(self.ends) - 1
         flat.fromlist(ids) if isinstance(ids, list) else flat.extend(ids)
         self.ends.append(len(flat))
-        self.places[word] = place
+        self.added[word] = place
         return place
 
     def _of(self, word: str) -> array:
-        place = self.places.get(word)
+        place = self.added.get(word)
         place = self._add(word) if place is None else place
         return self.flat[self.ends[place] : self.ends[place + 1]]
 
