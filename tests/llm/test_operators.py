@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickstats.llm import graph, jaccard_join, queries
+from tickstats.llm import graph, jaccard_join, queries, subwords
 from tickstats.llm.archive import derived_records, digest
 from tickstats.llm.decontamination import contaminated
 from tickstats.llm.jaccard_join import _across, _sketch, near_duplicates
@@ -389,3 +389,18 @@ def test_an_encoder_keeps_its_known_words_small():
         assert tracemalloc.get_traced_memory()[0] < 80 * len(words)
     finally:
         tracemalloc.stop()
+
+
+def test_an_encoder_forgets_the_words_that_did_not_come_again(monkeypatch):
+    monkeypatch.setattr(subwords, "KNOWN_WORDS", 100)
+    encode, encoded = Encoder._encode, []
+    monkeypatch.setattr(Encoder, "_encode", lambda self, word: encoded.append(word) or encode(self, word))
+    draw = random.Random(6)
+    encoder = Encoder(queries.tokenizer("word_bpe_49k.json"))
+    for _ in range(6):
+        text = "often, " + " ".join("".join(draw.choices("abcdefgh", k=8)) + draw.choice(["", ".", "?!"]) for _ in range(60)) + " often."
+        ids, _ = encoder.ids(pa.array([text, None, text]))
+        exact = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == exact * 2
+        assert len(encoder.known) <= 200
+    assert encoded.count("often") == 1

@@ -15,10 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickstats.llm.texts import words
+from tickstats.llm.texts import slices, words
 
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 PART_CHARS = 1 << 16
+#: Text whose words are looked up at a time: they take many times its bytes.
+PART_BYTES = 1 << 20
 TAIL = ".,;:!?%$&#*|"
 #: Between a letter or digit and a space or line end, every byte-level tokenizer splits.
 SAFE = re.compile(r"(?<=[0-9A-Za-z])(?=[ \n])")
@@ -54,17 +56,30 @@ class Encoder:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.letters = {b: 256 + k for k, b in enumerate(hidden)}
-        self._forget()
-
-    def _forget(self) -> None:
         #: Word k of ``known`` has the ids flat[ends[k]:ends[k + 1]]. An Arrow column takes a
         #: tenth of the memory of a dict, which holds only the words that are being added.
         self.known = pa.array([], pa.large_string())
         self.added: dict[str, int] = {}
         self.flat, self.ends = array("i"), array("q", [0])
+        #: Whether a known word came again.
+        self.again = np.zeros(0, bool)
+
+    def _forget(self) -> None:
+        """Keep only the words that came again since the last time."""
+        kept = pa.array(np.flatnonzero(self.again))
+        ids = pa.LargeListArray.from_arrays(np.array(self.ends, np.int64), np.array(self.flat, np.int32)).take(kept)
+        self.known, self.again = self.known.take(kept), np.zeros(len(kept), bool)
+        self.flat, self.ends = array("i", ids.flatten().to_numpy().tobytes()), array("q", ids.offsets.to_numpy().tobytes())
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): text i has ids[bounds[i]:bounds[i + 1]]."""
+        column = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [self._ids(part["text"]) for part in slices(iter([column]), "text", PART_BYTES)]
+        ids = np.concatenate([np.zeros(0, np.int32), *(i for i, _ in parts)])
+        sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(b) for _, b in parts)])
+        return ids, np.cumsum(sizes)
+
+    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = self._begin(texts)
         if not self.bare:
             lists = [self._whole(t) for t in texts.to_pylist()]
@@ -72,10 +87,12 @@ class Encoder:
         # Lower-casing before accents are joined to their letters could change them.
         lower = pc.if_else(pc.match_substring_regex(texts, r"\p{M}"), texts, pc.ascii_lower(texts))
         codes, bounds, vocabulary = words(lower, lower=False)
-        codes = self._places(vocabulary)[codes]
+        stems, tails = self._halves(vocabulary)
         flat, starts = np.array(self.flat, np.int32), np.array(self.ends, np.int64)
-        each = pa.LargeListArray.from_arrays(starts, flat).take(pa.array(codes))
-        ends = np.concatenate([[0], np.cumsum(np.diff(starts)[codes])])
+        halves = pa.LargeListArray.from_arrays(starts, flat).take(pa.array(np.stack([stems, tails], axis=1).ravel()))
+        sizes = np.diff(starts)[stems] + np.diff(starts)[tails]
+        each = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), halves.flatten()).take(pa.array(codes))
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
         return each.flatten().to_numpy(), ends[bounds]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
@@ -90,9 +107,9 @@ class Encoder:
         codes = flat.indices.to_numpy(zero_copy_only=False)
         first = flat.dictionary.take(pa.array(codes[bounds[:-1]]))
         space, nothing = (pa.scalar(x, flat.dictionary.type) for x in (" ", ""))
-        after = self._places(pc.binary_join_element_wise(space, flat.dictionary, nothing))[codes]
-        after[bounds[:-1]] = self._places(first)
-        sizes = np.diff(np.array(self.ends, np.int64))[after]
+        spaced = self._sizes(pc.binary_join_element_wise(space, flat.dictionary, nothing))
+        sizes = spaced[codes]
+        sizes[bounds[:-1]] = self._sizes(first)
         totals = np.add.reduceat(sizes, bounds[:-1])
         for row in np.flatnonzero(runs.to_numpy(zero_copy_only=False)):
             totals[row] = len(self._whole(texts[row].as_py()))
@@ -112,12 +129,28 @@ class Encoder:
         parts.append(text[start:])
         return [i for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False) for i in e.ids]
 
+    def _sizes(self, words: pa.Array) -> np.ndarray:
+        stems, tails = self._halves(words)
+        sizes = np.diff(np.array(self.ends, np.int64))
+        return sizes[stems] + sizes[tails]
+
+    def _halves(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places of each word without the punctuation after its letters, and of that
+        punctuation, so that a word is encoded once whatever follows it."""
+        stems = pc.utf8_rtrim(words, characters=TAIL)
+        apart = pc.and_(pc.not_equal(stems, words), pc.utf8_is_alpha(pc.utf8_ltrim(stems, characters=" ")))
+        tails = pc.replace_substring_regex(pc.if_else(apart, words, ""), f"^[^{TAIL}]*", "").dictionary_encode()
+        places = self._places(pa.concat_arrays([pc.if_else(apart, stems, words), tails.dictionary]))
+        return places[: len(words)], places[len(words) :][tails.indices.to_numpy()]
+
     def _places(self, words: pa.Array) -> np.ndarray:
         places = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().astype(np.int64)
         new = np.flatnonzero(places < 0)
+        self.again[places[places >= 0]] = True
         for k, word in zip(new, words.take(pa.array(new)).to_pylist()):
             places[k] = self.added[word] if word in self.added else self._add(word)
         self.known = pa.concat_arrays([self.known, pa.array(list(self.added), pa.large_string())])
+        self.again = np.append(self.again, np.zeros(len(self.added), bool))
         self.added = {}
         return places
 
