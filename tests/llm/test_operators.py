@@ -404,3 +404,11 @@ def test_an_encoder_forgets_the_words_that_did_not_come_again(monkeypatch):
         assert ids.tolist() == exact * 2
         assert len(encoder.known) <= 200
     assert encoded.count("often") == 1
+
+
+def test_linking_documents_takes_few_shuffles(spark):
+    rows = [(k, text(100 * (k // 3), 60) + f" end{k % 3}") for k in range(30)]
+    before = spark.sparkContext._jsc.sc().newShuffleId()
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert all(r.component_id == r.doc_id // 3 * 3 for r in found)
+    assert spark.sparkContext._jsc.sc().newShuffleId() - before < 40

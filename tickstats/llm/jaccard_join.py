@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.llm import texts
-from tickstats.llm.graph import components
+from tickstats.llm.graph import stars
 
 COUNTER_BITS = 18
 SEGMENT = 1 << 12
@@ -64,12 +64,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     met = lists.where(mine["node"] != led["node"]).where(_may_link(mine, led, percent))
     met = texts.checkpoint(met.groupBy("node", led["node"].alias("leader")).agg(F.count("*").alias("lists")))
     near = _close(met, known, percent)
-    main = near.groupBy("node").agg(F.max_by("leader", F.struct("lists", "leader")).alias("leader"))
-    found = components(_verified(main, docs, known, size, percent))
+    main = near.groupBy("node", "node_key").agg(F.max(F.struct("lists", "leader", "leader_key")).alias("most"))
+    main = main.select("node", "node_key", "most.leader", "most.leader_key")
+    found = _linked(_verified(main, docs, size, percent))
 
-    others = texts.checkpoint(_apart(near.select("node", "leader").join(main, ["node", "leader"], "left_anti"), found))
+    others = texts.checkpoint(_apart(near.drop("lists").join(main, ["node", "leader"], "left_anti"), found))
     if not others.isEmpty():
-        found = _linked(found, _verified(others, docs, known, size, percent))
+        found = _linked(_verified(others, docs, size, percent), found)
 
     # Leaders have met all others of their lists, so they stay out, and lists of two with them.
     others = lists.where(mine["node"] != led["node"]).drop("leader")
@@ -80,13 +81,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         across = across.join(met.select(F.col("node").alias(one), F.col("leader").alias(other)), ["node", "leader"], "left_anti")
     across = _close(across, known, percent)
     if not across.isEmpty():
-        found = _linked(found, _verified(across, docs, known, size, percent))
+        found = _linked(_verified(across, docs, size, percent), found)
 
     smallest = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
-    named = found.join(smallest, "node")
-    named = named.join(named.groupBy("component").agg(F.min("first").alias("component_id")), "component")
-    classes = smallest.join(named.select("node", "component_id"), "node", "left")
-    classes = classes.select("node", F.coalesce("component_id", "first").alias("component_id"))
+    named = smallest.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classes = named.join(named.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("node", "component_id")
     joined = rows.withColumn("node", F.when(F.col("n") > 0, F.col("node"))).join(classes, "node", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return joined.select("doc_id", F.col("n").cast("long").alias("n_shingles"), own.alias("component_id"))
@@ -259,21 +258,24 @@ def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     for column in ("node", "leader"):
         of = found.select(F.col("node").alias(column), F.col("component").alias(f"of_{column}"))
         pairs = pairs.join(of, column, "left").withColumn(f"of_{column}", F.coalesce(f"of_{column}", column))
-    return pairs.where("of_node <> of_leader").select("node", "leader")
+    return pairs.where("of_node <> of_leader").drop("of_node", "of_leader")
 
 
-def _linked(found: DataFrame, links: DataFrame) -> DataFrame:
-    """The components ``found`` so far, joined by more ``links``."""
-    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+def _linked(links: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """(node, component) by the ``links`` (a, b) and the components ``found`` so far. A node
+    without a row is the smallest of its component or alone."""
+    edges = links if found is None else links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return stars(edges).select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def _close(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (node, leader and other columns) whose sketches differ in no more cells
-    than sets of the wanted similarity can. Nearly all others go before whole sets are read."""
+    than sets of the wanted similarity can, with the keys of their texts. Nearly all others go
+    before whole sets are read."""
     columns = pairs.columns
     for column in ("node", "leader"):
         of = known.join(pairs.select(F.col(column).alias("node")).distinct(), "node", "left_semi")
-        pairs = pairs.join(of.select(F.col("node").alias(column), F.struct("n", "sketch").alias(f"of_{column}")), column)
+        pairs = pairs.join(of.select(F.col("node").alias(column), F.struct("key", "n", "sketch").alias(f"of_{column}")), column)
     a, b = F.col("of_node"), F.col("of_leader")
     short = F.least(F.size(a["sketch"]), F.size(b["sketch"]))
 
@@ -283,22 +285,22 @@ def _close(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
 
     cells = F.zip_with(folded(a["sketch"]), folded(b["sketch"]), lambda one, other: F.bit_count(one.bitwiseXOR(other)))
     differ = F.coalesce(F.aggregate(cells, F.lit(0), lambda total, more: total + more), F.lit(0))
-    return texts.checkpoint(pairs.where(differ <= _may_differ(a["n"] + b["n"], percent)).select(columns))
+    close = pairs.where(differ <= _may_differ(a["n"] + b["n"], percent))
+    return texts.checkpoint(close.select(*columns, a["key"].alias("node_key"), b["key"].alias("leader_key")))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, known: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b) for the pairs (node, leader) whose whole sets are similar enough. Only documents
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b) for the pairs (node, leader and the keys of their texts) whose whole sets are similar enough. Only documents
     in pairs give their sets. A node's set travels to its leaders, never the other way: a
     leader has many nodes, and its set would be repeated for each."""
 
     def sets(column: str) -> DataFrame:
-        keys = known.select(F.col("node").alias(column), "key").join(pairs, column, "left_semi")
-        sought = docs.sparkSession.sparkContext.broadcast(texts.membership_filter(keys, "key"))
+        sought = docs.sparkSession.sparkContext.broadcast(texts.membership_filter(pairs, f"{column}_key"))
         found = docs.select("text", "key").mapInArrow(_sets(size, sought), "node long, shingles array<long>")
         return found.dropDuplicates(["node"]).select(F.col("node").alias(column), F.col("shingles").alias(f"of_{column}"))
 
     # Written first, so that Spark can split the rows of a busy leader over tasks in the join.
-    joined = pairs.join(sets("node"), "node").join(texts.stored(sets("leader")), "leader")
+    joined = pairs.select("node", "leader").join(sets("node"), "node").join(texts.stored(sets("leader")), "leader")
     common = F.size(F.array_intersect("of_node", "of_leader")).cast("long")
     similar = common * (100 + percent) >= (F.size("of_node") + F.size("of_leader")) * percent
     return texts.checkpoint(joined.where(similar).select(F.col("node").alias("a"), F.col("leader").alias("b")))
